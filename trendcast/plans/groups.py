@@ -25,6 +25,7 @@ from trendcast.plans.common import (
     MIN_PERIODS,
     MIN_ROWS,
     TARGET_YEAR,
+    CLEAN_ROWS_CTE,
     Z,
     check_horizon,
     clean_rows,
@@ -152,3 +153,85 @@ def location_backtest(spark: SparkSession, data_dir: str, train: tuple[int, int]
         F.col("_fitted").alias("pred"),
         (F.col("_fitted") - F.col("rate")).alias("error"),
     )
+
+
+# Reference SQL (DuckDB) for the queries above: per-group lines with regr_*
+# in centred form, per-group quadratics in the closed form documented in
+# trendcast.plans.national.
+def _group_line_cte(keys: str, train: str = "") -> str:
+    not_null = " AND ".join(f"{k.strip()} IS NOT NULL" for k in keys.split(","))
+    return f"""s AS (
+  SELECT {keys}, year, avg(data_value) AS rate, count(*) AS n FROM clean
+  WHERE {not_null} GROUP BY {keys}, year
+),
+f AS (
+  SELECT {keys}, sum(n) AS n_rows, count(*) AS n_periods, regr_slope(rate, year) AS sl,
+         regr_avgx(rate, year) AS ax, regr_avgy(rate, year) AS ay
+  FROM s {train} GROUP BY {keys}
+)"""
+
+
+def _group_forecast_sql(keys: str) -> str:
+    return f"""WITH {CLEAN_ROWS_CTE}, {_group_line_cte(keys)}
+SELECT {keys}, CAST(2030 AS BIGINT) AS year, ay + sl * (2030 - ax) AS predicted_rate
+FROM f WHERE n_rows >= 3 AND n_periods >= 2 ORDER BY {keys}"""
+
+
+LOCATION_FORECAST_SQL = _group_forecast_sql("location_abbr")
+PLACE_FORECAST_SQL = _group_forecast_sql("location_id")
+STRATUM_FORECAST_SQL = _group_forecast_sql("stratification1")
+LOCATION_STRATUM_FORECAST_SQL = _group_forecast_sql("location_abbr, stratification1")
+TOPIC_LOCATION_FORECAST_SQL = _group_forecast_sql("topic_id, location_abbr")
+
+_GROUP_RESID = """r AS (
+  SELECT location_abbr, sum(power(rate - (ay + sl * (year - ax)), 2)) AS sse,
+         sum(power(rate - ay, 2)) AS sst
+  FROM s JOIN f USING (location_abbr) GROUP BY location_abbr
+),
+g AS (SELECT * FROM f JOIN r USING (location_abbr) WHERE n_rows >= 3 AND n_periods >= 2)"""
+
+LOCATION_HORIZON_FORECAST_SQL = f"""WITH {CLEAN_ROWS_CTE}, {_group_line_cte("location_abbr")}, {_GROUP_RESID},
+p AS (SELECT location_abbr, h.range AS year, ay + sl * (h.range - ax) AS pred, sqrt(sse / n_periods) AS rmse
+      FROM g, range(2021, 2031) h)
+SELECT location_abbr, CAST(year AS BIGINT) AS year, pred, pred - 1.96e0 * rmse AS lower,
+       pred + 1.96e0 * rmse AS upper
+FROM p"""
+
+LOCATION_METRICS_SQL = f"""WITH {CLEAN_ROWS_CTE}, {_group_line_cte("location_abbr")}, {_GROUP_RESID}
+SELECT location_abbr, sl AS slope, ay - sl * ax AS intercept, sqrt(sse / n_periods) AS rmse,
+       CASE WHEN sst > 0 THEN 1 - sse / sst END AS r2, CAST(n_rows AS BIGINT) AS n_rows, n_periods
+FROM g"""
+
+LOCATION_TREND_RANKING_SQL = f"""WITH {CLEAN_ROWS_CTE}, {_group_line_cte("location_abbr")}
+SELECT location_abbr, sl AS slope,
+       CAST(row_number() OVER (ORDER BY sl DESC, location_abbr ASC) AS INTEGER) AS rank
+FROM f WHERE n_rows >= 3 AND n_periods >= 2"""
+
+LOCATION_POLY_FORECAST_SQL = f"""WITH {CLEAN_ROWS_CTE},
+s AS (
+  SELECT location_abbr, year, avg(data_value) AS rate, count(*) AS n FROM clean
+  WHERE location_abbr IS NOT NULL GROUP BY location_abbr, year
+),
+m AS (
+  SELECT location_abbr, sum(n) AS n_rows, count(*) AS n_periods,
+         var_pop(year - 2015.0) AS vu, var_pop(power(year - 2015.0, 2)) AS vq,
+         covar_pop(year - 2015.0, power(year - 2015.0, 2)) AS cuq, covar_pop(year - 2015.0, rate) AS cuy,
+         covar_pop(power(year - 2015.0, 2), rate) AS cqy, avg(year - 2015.0) AS au,
+         avg(power(year - 2015.0, 2)) AS aq, avg(rate) AS ay
+  FROM s GROUP BY location_abbr
+),
+b AS (
+  SELECT location_abbr, n_rows, n_periods, ay, au, aq,
+         (cuy * vq - cqy * cuq) / (vu * vq - cuq * cuq) AS b1,
+         (cqy * vu - cuy * cuq) / (vu * vq - cuq * cuq) AS b2
+  FROM m WHERE n_rows >= 3 AND n_periods >= 3
+)
+SELECT location_abbr, CAST(2030 AS BIGINT) AS year,
+       (ay - b1 * au - b2 * aq) + 15.0 * (b1 + 15.0 * b2) AS predicted_rate
+FROM b"""
+
+LOCATION_BACKTEST_SQL = f"""WITH {CLEAN_ROWS_CTE}, {_group_line_cte("location_abbr", "WHERE year BETWEEN 2010 AND 2017")}
+SELECT s.location_abbr, s.year, s.rate AS observed, ay + sl * (s.year - ax) AS pred,
+       ay + sl * (s.year - ax) - s.rate AS error
+FROM s JOIN f USING (location_abbr)
+WHERE s.year BETWEEN 2018 AND 2020 AND f.n_rows >= 3 AND f.n_periods >= 2"""

@@ -30,12 +30,14 @@ from trendcast.operators.cleaning import CleaningRules, clean
 from trendcast.operators.forest import ForestSettings
 from trendcast.plans import national
 from trendcast.plans.common import (
+    CLEAN_ROWS_CTE,
     HISTORY,
     HORIZON,
     MIN_PERIODS,
     MIN_ROWS,
     TARGET_YEAR,
     TOP_K,
+    YEARLY_CTE,
     Z,
     check_horizon,
     observations,
@@ -203,3 +205,37 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB) for the exploration job's returned sections and for
+# what the CSV sink reads back.
+EXPLORE_JOB_SQL = f"""WITH {CLEAN_ROWS_CTE},
+yearly AS (
+  SELECT 'yearly' AS section, CAST(year AS VARCHAR) AS group_value, avg(data_value) AS avg_rate,
+         CAST(row_number() OVER (ORDER BY year) AS INTEGER) AS rank
+  FROM clean GROUP BY year
+),
+locs AS (
+  SELECT * FROM (
+    SELECT 'location' AS section, location_abbr AS group_value, avg(data_value) AS avg_rate,
+           CAST(row_number() OVER (ORDER BY avg(data_value) DESC, location_abbr ASC NULLS FIRST) AS INTEGER) AS rank
+    FROM clean GROUP BY location_abbr) WHERE rank <= {TOP_K}
+),
+strata AS (
+  SELECT 'stratum' AS section, stratification1 AS group_value, avg(data_value) AS avg_rate,
+         CAST(row_number() OVER (ORDER BY avg(data_value) DESC, stratification1 ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM clean GROUP BY stratification1
+)
+SELECT * FROM yearly UNION ALL SELECT * FROM locs UNION ALL SELECT * FROM strata"""
+
+CSV_SINK_SQL = f"""WITH {YEARLY_CTE},
+s AS (
+  SELECT location_abbr, year, avg(data_value) AS rate, count(*) AS n FROM clean
+  WHERE location_abbr IS NOT NULL GROUP BY location_abbr, year
+),
+g AS (SELECT location_abbr FROM s GROUP BY location_abbr HAVING sum(n) >= 3 AND count(*) >= 2)
+SELECT 'series' AS "table", count(*) AS n_rows, ['year', 'death_rate'] AS columns FROM yearly
+UNION ALL SELECT 'forecast_linear', CAST(10 AS BIGINT), ['year', 'pred', 'lower', 'upper']
+UNION ALL SELECT 'forecast_forest', CAST(10 AS BIGINT), ['year', 'pred', 'lower', 'upper']
+UNION ALL SELECT 'forecast_poly', CAST(10 AS BIGINT), ['year', 'pred', 'lower', 'upper']
+UNION ALL SELECT 'group_forecast', count(*), ['location_abbr', 'year', 'predicted_rate'] FROM g"""

@@ -18,6 +18,7 @@ from trendcast.plans.common import (
     BACKTEST_TRAIN,
     HISTORY,
     HORIZON,
+    YEARLY_CTE,
     Z,
     check_horizon,
     clean_rows,
@@ -192,3 +193,95 @@ def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def poly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """National quadratic fitted on 2010-2017, scored on 2018-2020."""
     return backtest(_series(spark, data_dir), 2)
+
+
+# Reference SQL (DuckDB) for the queries above. The line uses regr_* in
+# centred form; the quadratic uses the closed form in u = year - x0, q = u^2:
+# with det = var(u) var(q) - cov(u, q)^2,
+#   b1 = (cov(u, y) var(q) - cov(q, y) cov(u, q)) / det
+#   b2 = (cov(q, y) var(u) - cov(u, y) cov(u, q)) / det
+#   b0 = avg(y) - b1 avg(u) - b2 avg(q)
+# and raw coefficients [b2, b1 - 2 b2 x0, b0 - b1 x0 + b2 x0^2].
+def _line_cte(source: str, where: str = "") -> str:
+    return f"""line AS (
+  SELECT count(*) AS n, regr_slope(death_rate, year) AS s, regr_avgx(death_rate, year) AS ax,
+         regr_avgy(death_rate, year) AS ay
+  FROM {source} {where}
+)"""
+
+
+def _quad_cte(source: str, x0: float, where: str = "") -> str:
+    return f"""quad_in AS (
+  SELECT death_rate AS y, year - {x0} AS u, (year - {x0}) * (year - {x0}) AS q FROM {source} {where}
+),
+quad_m AS (
+  SELECT count(*) AS n, var_pop(u) AS vu, var_pop(q) AS vq, covar_pop(u, q) AS cuq,
+         covar_pop(u, y) AS cuy, covar_pop(q, y) AS cqy, avg(u) AS au, avg(q) AS aq, avg(y) AS ay
+  FROM quad_in
+),
+quad AS (
+  SELECT n, b1, b2, ay - b1 * au - b2 * aq AS b0 FROM (
+    SELECT n, ay, au, aq,
+           CASE WHEN n >= 3 THEN (cuy * vq - cqy * cuq) / (vu * vq - cuq * cuq) END AS b1,
+           CASE WHEN n >= 3 THEN (cqy * vu - cuy * cuq) / (vu * vq - cuq * cuq) END AS b2
+    FROM quad_m)
+)"""
+
+
+_X0 = 2015.0
+_LINE_PRED = "CASE WHEN n >= 2 THEN ay + s * (year - ax) END"
+_QUAD_PRED = f"b0 + (year - {_X0}) * (b1 + (year - {_X0}) * b2)"
+
+LINEAR_FIT_SQL = f"""WITH {YEARLY_CTE}, {_line_cte("yearly")}
+SELECT CASE WHEN n >= 2 THEN s END AS slope, CASE WHEN n >= 2 THEN ay - s * ax END AS intercept,
+       n AS n_periods FROM line"""
+
+_LINE_RESID = f"""resid AS (
+  SELECT sum(power(death_rate - ({_LINE_PRED}), 2)) AS sse, sum(power(death_rate - ay, 2)) AS sst
+  FROM yearly, line
+)"""
+
+LINEAR_METRICS_SQL = f"""WITH {YEARLY_CTE}, {_line_cte("yearly")}, {_LINE_RESID}
+SELECT 'linear' AS model, CASE WHEN n >= 2 THEN sqrt(sse / n) END AS rmse,
+       CASE WHEN n >= 2 AND sst > 0 THEN 1 - sse / sst END AS r2,
+       CASE WHEN n >= 2 THEN ay - s * ax END AS intercept, CASE WHEN n >= 2 THEN [s] END AS coefficients
+FROM line, resid"""
+
+LINEAR_FORECAST_SQL = f"""WITH {YEARLY_CTE}, {_line_cte("yearly")}, {_LINE_RESID},
+h AS (SELECT range AS year FROM range(2021, 2031)),
+p AS (SELECT h.year, {_LINE_PRED} AS pred, CASE WHEN n >= 2 THEN sqrt(sse / n) END AS rmse
+      FROM h, line, resid)
+SELECT CAST(year AS BIGINT) AS year, pred, pred - 1.96e0 * rmse AS lower, pred + 1.96e0 * rmse AS upper
+FROM p ORDER BY year"""
+
+POLY_FIT_SQL = f"""WITH {YEARLY_CTE}, {_quad_cte("yearly", _X0)}
+SELECT CASE WHEN n >= 3 THEN [b2, b1 - 2 * b2 * {_X0}, b0 - b1 * {_X0} + b2 * {_X0} * {_X0}] END AS coefficients,
+       n AS n_periods
+FROM quad"""
+
+_QUAD_RESID = f"""resid AS (
+  SELECT sum(power(death_rate - ({_QUAD_PRED}), 2)) AS sse,
+         sum(power(death_rate - (SELECT avg(death_rate) FROM yearly), 2)) AS sst
+  FROM yearly, quad
+)"""
+
+POLY_METRICS_SQL = f"""WITH {YEARLY_CTE}, {_quad_cte("yearly", _X0)}, {_QUAD_RESID}
+SELECT 'poly2' AS model, CASE WHEN n >= 3 THEN sqrt(sse / n) END AS rmse,
+       CASE WHEN n >= 3 AND sst > 0 THEN 1 - sse / sst END AS r2,
+       CASE WHEN n >= 3 THEN b0 - b1 * {_X0} + b2 * {_X0} * {_X0} END AS intercept,
+       CASE WHEN n >= 3 THEN [b2, b1 - 2 * b2 * {_X0}, b0 - b1 * {_X0} + b2 * {_X0} * {_X0}] END AS coefficients
+FROM quad, resid"""
+
+POLY_FORECAST_SQL = f"""WITH {YEARLY_CTE}, {_quad_cte("yearly", _X0)}, {_QUAD_RESID},
+h AS (SELECT range AS year FROM range(2021, 2031)),
+p AS (SELECT h.year, {_QUAD_PRED} AS pred, CASE WHEN n >= 3 THEN sqrt(sse / n) END AS rmse FROM h, quad, resid)
+SELECT CAST(year AS BIGINT) AS year, pred, pred - 1.96e0 * rmse AS lower, pred + 1.96e0 * rmse AS upper
+FROM p ORDER BY year"""
+
+LINEAR_BACKTEST_SQL = f"""WITH {YEARLY_CTE}, {_line_cte("yearly", "WHERE year BETWEEN 2010 AND 2017")},
+p AS (SELECT year, death_rate, {_LINE_PRED} AS pred FROM yearly, line WHERE year BETWEEN 2018 AND 2020)
+SELECT year, death_rate AS observed, pred, pred - death_rate AS error FROM p ORDER BY year"""
+
+POLY_BACKTEST_SQL = f"""WITH {YEARLY_CTE}, {_quad_cte("yearly", _X0, "WHERE year BETWEEN 2010 AND 2017")},
+p AS (SELECT year, death_rate, {_QUAD_PRED} AS pred FROM yearly, quad WHERE year BETWEEN 2018 AND 2020)
+SELECT year, death_rate AS observed, pred, pred - death_rate AS error FROM p ORDER BY year"""

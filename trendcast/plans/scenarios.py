@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from trendcast.functions.polynomial import window_center_scale
 from trendcast.operators import trends
 from trendcast.operators.cleaning import CleaningRules, clean
-from trendcast.plans.common import observations
+from trendcast.plans.common import TYPED_LINES_CTE, observations
 from trendcast.sources.observations import read_table
 
 # Cleaning with an open window: each scenario applies its own.
@@ -145,3 +145,32 @@ def scenario_location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     out = trends.line_forecasts(keyed, keys, "year", "rate", "n_rows", F.col("target_year"),
                                 F.col("min_rows"), F.col("min_periods"))
     return out.select("scenario_id", "location_abbr", "year", "predicted_rate")
+
+
+# Reference SQL (DuckDB) for the queries above.
+FORECAST_HORIZON_SQL = """
+SELECT scenario_id, CAST(unnest(range(horizon_start, horizon_end + 1)) AS BIGINT) AS year
+FROM scenarios WHERE horizon_start <= horizon_end"""
+
+SCENARIO_LOCATION_FORECAST_SQL = f"""WITH {TYPED_LINES_CTE},
+ok AS (
+  SELECT _year AS year, _value AS v, location_abbr, topic, stratification1 FROM typed
+  WHERE _year IS NOT NULL AND _value IS NOT NULL AND isfinite(_value) AND location_abbr IS NOT NULL
+),
+s AS (
+  SELECT sc.scenario_id, o.location_abbr, o.year, avg(o.v) AS rate, count(*) AS n
+  FROM ok o JOIN scenarios sc
+    ON o.year BETWEEN sc.history_start AND sc.history_end
+   AND (sc.topic IS NULL OR o.topic = sc.topic)
+   AND (sc.stratification1 IS NULL OR o.stratification1 = sc.stratification1)
+  GROUP BY sc.scenario_id, o.location_abbr, o.year
+),
+f AS (
+  SELECT scenario_id, location_abbr, sum(n) AS n_rows, count(*) AS n_periods, regr_slope(rate, year) AS sl,
+         regr_avgx(rate, year) AS ax, regr_avgy(rate, year) AS ay
+  FROM s GROUP BY scenario_id, location_abbr
+)
+SELECT f.scenario_id, f.location_abbr, CAST(sc.target_year AS BIGINT) AS year,
+       ay + sl * (sc.target_year - ax) AS predicted_rate
+FROM f JOIN scenarios sc ON f.scenario_id = sc.scenario_id
+WHERE n_rows >= sc.min_rows AND n_periods >= greatest(sc.min_periods, 2)"""

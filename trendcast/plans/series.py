@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendcast.operators import aggregates as agg
-from trendcast.plans.common import MIN_PERIODS, MIN_ROWS, TOP_K, clean_rows, national_series
+from trendcast.plans.common import (
+    CLEAN_ROWS_CTE,
+    MIN_PERIODS,
+    MIN_ROWS,
+    TOP_K,
+    YEARLY_CTE,
+    clean_rows,
+    national_series,
+)
 
 
 def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +135,60 @@ def approx_location_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct reporting places per state code, with exact row counts."""
     return agg.approx_distinct(clean_rows(spark, data_dir), ["location_abbr"], "location_id", "n_places")
+
+
+# Reference SQL (DuckDB) for the queries above.
+YEARLY_MEAN_SQL = f"WITH {YEARLY_CTE} SELECT year, death_rate FROM yearly ORDER BY year"
+
+
+def _keyed_yearly_sql(key: str, drop_null: bool) -> str:
+    where = f"WHERE {key} IS NOT NULL" if drop_null else ""
+    return (f"WITH {CLEAN_ROWS_CTE} SELECT {key}, year, avg(data_value) AS rate, count(*) AS n_rows "
+            f"FROM clean {where} GROUP BY {key}, year")
+
+
+GROUP_YEARLY_MEAN_SQL = _keyed_yearly_sql("location_abbr", True)
+STRATUM_YEARLY_MEAN_SQL = _keyed_yearly_sql("stratification1", False)
+TOPIC_YEARLY_MEAN_SQL = _keyed_yearly_sql("topic_id", False)
+PLACE_YEARLY_MEAN_SQL = _keyed_yearly_sql("location_id", False)
+LEVEL_YEARLY_MEAN_SQL = _keyed_yearly_sql("geographic_level", False)
+
+LOCATION_SERIES_SQL = (f"WITH {CLEAN_ROWS_CTE} SELECT year, avg(data_value) AS rate FROM clean "
+                       "WHERE location_abbr = 'XM' GROUP BY year ORDER BY year")
+
+DISTINCT_LOCATIONS_SQL = f"WITH {CLEAN_ROWS_CTE} SELECT DISTINCT location_abbr FROM clean"
+
+GROUP_SUPPORT_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT location_abbr, count(*) AS n_rows, count(DISTINCT year) AS n_periods,
+       count(*) >= 3 AND count(DISTINCT year) >= 2 AS qualifies
+FROM clean WHERE location_abbr IS NOT NULL GROUP BY location_abbr"""
+
+
+def _ranking_sql(key: str, limit: int | None = None, extra: str = "") -> str:
+    cut = f"WHERE rank <= {limit}" if limit is not None else ""
+    return f"""WITH {CLEAN_ROWS_CTE},
+means AS (SELECT {key}, avg(data_value) AS avg_rate, count(*) AS n_rows FROM clean GROUP BY {key}),
+ranked AS (SELECT *, CAST(row_number() OVER (ORDER BY avg_rate DESC, {key} ASC NULLS FIRST) AS INTEGER) AS rank
+           FROM means)
+SELECT {key}, avg_rate{extra}, rank FROM ranked {cut}"""
+
+
+LOCATION_RANKING_SQL = _ranking_sql("location_abbr")
+TOP_LOCATIONS_SQL = _ranking_sql("location_abbr", TOP_K)
+STRATUM_RANKING_SQL = _ranking_sql("stratification1")
+TOP_PLACES_SQL = _ranking_sql("location_id", TOP_K, extra=", n_rows")
+
+LOCATION_STRATUM_RANKING_SQL = f"""WITH {CLEAN_ROWS_CTE},
+means AS (SELECT location_abbr, stratification1, avg(data_value) AS avg_rate
+          FROM clean GROUP BY location_abbr, stratification1)
+SELECT location_abbr, stratification1, avg_rate,
+       CAST(row_number() OVER (PARTITION BY location_abbr
+                               ORDER BY avg_rate DESC, stratification1 ASC NULLS FIRST) AS INTEGER) AS rank
+FROM means"""
+
+GRID_MEANS_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT CAST(floor(x_lon / 1.0) AS BIGINT) AS cell_lon, CAST(floor(y_lat / 1.0) AS BIGINT) AS cell_lat,
+       count(*) AS n_rows, avg(data_value) AS avg_rate
+FROM clean
+WHERE x_lon IS NOT NULL AND y_lat IS NOT NULL AND NOT isnan(x_lon) AND NOT isnan(y_lat)
+GROUP BY 1, 2"""
