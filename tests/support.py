@@ -78,3 +78,24 @@ def assert_matches_sql(df, sql: str, data_dir: str, rel: float = 1e-6, abs_tol:
     names, expected = duck_rows(sql, data_dir)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     assert_same_rows([tuple(r) for r in df.collect()], expected, rel, abs_tol)
+
+
+def exact_polyfit(xs, ys, degree: int) -> list[float]:
+    """Least-squares polynomial coefficients, highest power first, in exact arithmetic."""
+    from fractions import Fraction
+
+    size = degree + 1
+    rows = [[Fraction(int(x)) ** k for k in range(size)] for x in xs]
+    target = [Fraction(float(y)) for y in ys]
+    a = [[sum(r[i] * r[j] for r in rows) for j in range(size)] for i in range(size)]
+    b = [sum(r[i] * t for r, t in zip(rows, target)) for i in range(size)]
+    for k in range(size):
+        for i in range(k + 1, size):
+            f = a[i][k] / a[k][k]
+            for j in range(k, size):
+                a[i][j] -= f * a[k][j]
+            b[i] -= f * b[k]
+    sol = [Fraction(0)] * size
+    for i in reversed(range(size)):
+        sol[i] = (b[i] - sum(a[i][j] * sol[j] for j in range(i + 1, size))) / a[i][i]
+    return [float(v) for v in reversed(sol)]
