@@ -87,8 +87,9 @@ def preview(raw: DataFrame, cleaned: DataFrame, columns: list[str], n: int = 5,
     """Up to ``n`` raw lines and ``n`` clean rows, tagged by stage.
 
     Columns in ``text_columns`` are shown as text so both stages share one
-    schema.
+    schema; listed columns the input lacks are left out.
     """
+    columns = [c for c in columns if c in raw.columns and c in cleaned.columns]
 
     def shape(df: DataFrame, stage: str) -> DataFrame:
         cols = [F.lit(stage).alias("stage")]

@@ -70,8 +70,9 @@ def read_observations(spark: SparkSession, path: str, fmt: str = "parquet",
                       schema: T.StructType | None = None) -> DataFrame:
     """Read raw observation lines from Parquet or header CSV.
 
-    With CSV, ``schema`` defaults to the observation schema; pass
-    ``schema=False``-like ``None`` through :func:`read_csv` to infer instead.
+    CSV without a schema is read as text, columns named by the header: no
+    inference scan is needed, and cleaning reads the period and measure text
+    leniently anyway.
     """
     if fmt == "parquet":
         reader = spark.read
@@ -79,17 +80,23 @@ def read_observations(spark: SparkSession, path: str, fmt: str = "parquet",
             reader = reader.schema(schema)
         return reader.parquet(path)
     if fmt == "csv":
-        return read_csv(spark, path, schema or OBSERVATION_SCHEMA)
+        return read_csv(spark, path, schema, infer=False)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read header CSV files; with no schema, types are inferred from values."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             infer: bool = True) -> DataFrame:
+    """Read header CSV files.
+
+    With a schema, columns are typed as given. Without one, types are
+    inferred from the values (one malformed value makes its column text), or
+    every column is read as text when ``infer`` is off.
+    """
     reader = spark.read.options(**CSV_OPTIONS)
-    if schema is None:
-        reader = reader.option("inferSchema", "true")
-    else:
+    if schema is not None:
         reader = reader.schema(schema)
+    elif infer:
+        reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
