@@ -13,26 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# The spellings of not-a-number and infinity that a rate may carry.
-SPECIAL_PATTERN = r"^[+-]?([nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
-# Characters treated as outer white space.
-WHITESPACE = " \t\n\r\f\u000b"
+# A plain decimal number, optionally signed, with an optional exponent, and
+# outer white space allowed.
+DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# The same, or one of the spellings of not-a-number and infinity that a rate
+# may carry.
+RATE_PATTERN = (r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+                r"|[+-]?([nN][aA][nN]|[iI][nN][fF]([iI][nN][iI][tT][yY])?))\s*$")
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def stripped(c: Column | str) -> Column:
-    """The text with outer white space removed."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
-
-
 def parse_number(c: Column | str) -> Column:
-    """Text read as a decimal number (double); NULL when it is not one."""
-    s = stripped(c)
+    """Text read as a decimal number (double); NULL when it is not one.
+
+    The cast itself ignores outer white space, so the text is not trimmed
+    first; the pattern only keeps out forms a cast would also accept, such as
+    hexadecimal or type-suffixed numbers.
+    """
+    s = _col(c)
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 
@@ -42,10 +43,8 @@ def parse_rate(c: Column | str) -> Column:
     Plain decimals parse, and so do NaN and (signed) Infinity; words such as
     ``NA``, ``n/a`` or ``~``, thousands separators, and empty text give NULL.
     """
-    s = stripped(c)
-    return F.when(
-        s.rlike(DECIMAL_PATTERN) | s.rlike(SPECIAL_PATTERN), s.try_cast("double")
-    )
+    s = _col(c)
+    return F.when(s.rlike(RATE_PATTERN), s.try_cast("double"))
 
 
 def parse_period(c: Column | str) -> Column:
@@ -81,6 +80,15 @@ def is_finite(c: Column | str) -> Column:
     return ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
 
 
+def finite_value(c: Column | str) -> Column:
+    """True only for a present, finite value.
+
+    Written with a single reference to the value, since NaN compares above
+    infinity: filters pushed below a projection then evaluate the parse once.
+    """
+    return F.abs(_col(c)) < F.lit(float("inf"))
+
+
 def is_missing(c: Column | str, data_type: T.DataType) -> Column:
     """NULL, or NaN for floating-point columns; text is never NaN."""
     v = _col(c)

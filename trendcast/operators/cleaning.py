@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendcast.functions.parsing import as_measure, as_period, is_finite
+from trendcast.functions.parsing import as_measure, as_period, finite_value, is_finite
 
 BAD_YEAR = "bad_year"
 OUT_OF_WINDOW = "out_of_window"
@@ -35,13 +35,19 @@ class CleaningRules:
     finite_only: bool = True
 
     def in_window(self, period: Column) -> Column:
-        """True when the period lies in the window; an open end admits all."""
-        cond = period.isNotNull()
-        if self.history_start is not None:
-            cond = cond & (period >= self.history_start)
-        if self.history_end is not None:
-            cond = cond & (period <= self.history_end)
-        return cond
+        """True when the period lies in the window; an open end admits all.
+
+        A closed window is tested as a distance from its middle, so the period
+        expression is referenced once.
+        """
+        lo, hi = self.history_start, self.history_end
+        if lo is not None and hi is not None:
+            return F.abs(period - F.lit((lo + hi) / 2.0)) <= F.lit((hi - lo) / 2.0)
+        if lo is not None:
+            return period >= lo
+        if hi is not None:
+            return period <= hi
+        return period.isNotNull()
 
 
 DEFAULT_RULES = CleaningRules()
@@ -81,9 +87,7 @@ def clean(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     typed = df.where(raw_present).withColumns({rules.period: period, rules.value: value})
     p = F.col(rules.period)
     v = F.col(rules.value)
-    keep = rules.in_window(p) & v.isNotNull()
-    if rules.finite_only:
-        keep = keep & is_finite(v)
+    keep = rules.in_window(p) & (finite_value(v) if rules.finite_only else v.isNotNull())
     return typed.where(keep)
 
 
