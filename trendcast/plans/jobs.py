@@ -44,25 +44,13 @@ from trendcast.plans.common import (
     scratch_dir,
 )
 from trendcast.plans.profiles import PREVIEW_COLUMNS
+from trendcast.sources.checkpoints import materialize
 from trendcast.sources.observations import read_observations
 from trendcast.sources.sinks import read_back_summary, read_metrics, write_metrics, write_tables
 
 FORECAST_TABLES = ("series", "forecast_linear", "forecast_forest", "forecast_poly", "group_forecast")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a small intermediate table when a checkpoint folder is set."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir() is None:
-        return df
-    return df.checkpoint(eager=True)
-
-
 def forecast_tables(raw: DataFrame, horizon: tuple[int, int] = HORIZON, history: tuple[int, int] = HISTORY,
                     z: float = Z, target: int = TARGET_YEAR,
                     settings: ForestSettings = ForestSettings()) -> dict[str, DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendcast.functions.polynomial import window_center_scale
 from trendcast.operators import trends
 from trendcast.operators.forest import ForestSettings, fit_forest, forest_scores
+from trendcast.sources.checkpoints import materialize
 from trendcast.plans.common import (
     BACKTEST_TEST,
     BACKTEST_TRAIN,
@@ -125,9 +126,14 @@ def cubic_forecast(spark: SparkSession, data_dir: str, horizon: tuple[int, int]
 
 def forest_results(series: DataFrame, horizon: tuple[int, int] = HORIZON, z: float = Z,
                    settings: ForestSettings = ForestSettings()) -> tuple[DataFrame, DataFrame]:
-    """Fit the forest once; return its metrics row and banded forecasts."""
+    """Fit the forest once; return its metrics row and banded forecasts.
+
+    The series (one row per history period) is checkpointed first: fitting
+    makes several passes over it, and none of them should rescan the input.
+    """
     check_horizon(*horizon)
     spark = series.sparkSession
+    series = materialize(series)
     model = fit_forest(series, "year", "death_rate", settings)
     years = spark.range(horizon[0], horizon[1] + 1).select(F.col("id").alias("year"))
     return forest_scores(model, series, years, "year", "death_rate", z)
@@ -163,7 +169,7 @@ def comparison(series: DataFrame, linear: DataFrame, poly: DataFrame, forest: Da
 def forecast_comparison(spark: SparkSession, data_dir: str, horizon: tuple[int, int] = HORIZON) -> DataFrame:
     """Observed national series and the line, quadratic and forest forecasts."""
     check_horizon(*horizon)
-    series = _series(spark, data_dir)
+    series = materialize(_series(spark, data_dir))
     linear = forecast_rows(polynomial_summary(series, 1), 1, horizon)
     poly = forecast_rows(polynomial_summary(series, 2), 2, horizon)
     forest = forest_results(series, horizon)[1]

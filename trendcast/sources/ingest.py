@@ -67,28 +67,35 @@ def ingest_releases(spark: SparkSession, lines: DataFrame, releases: DataFrame,
     done = ledger(spark, target_dir).select("release_id")
     pending = releases.select("release_id", "published_at").join(done, "release_id", "left_anti")
     todo = lines.join(pending.select("release_id"), "release_id", "left_semi")
-    labelled = label(todo, rules).persist()
-    try:
-        columns = lines.columns
-        kept = clean_from_labelled(labelled, columns, rules)
-        bad = rejected_from_labelled(labelled, rules)
-        for df, name in ((kept, "clean"), (bad, "quarantine")):
-            # No repartition by release: a release holding a large share of
-            # the lines is written by all tasks in parallel.
-            (df.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("release_id").parquet(os.path.join(target_dir, name)))
-        counts = labelled.groupBy("release_id").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(F.col("reason").isNull()).alias("n_clean"),
-            F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
-        )
-        loaded = pending.join(counts, "release_id", "left").select(
-            "release_id",
-            "published_at",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_clean", "n_rejected")],
-        )
-        loaded.write.mode("append").parquet(os.path.join(target_dir, "loaded"))
-    finally:
-        labelled.unpersist()
+    # Each output is computed from the source directly: two scans of the
+    # pending releases cost less than holding all their lines in a cache.
+    labelled = label(todo, rules)
+    outputs = {"clean": clean_from_labelled(labelled, lines.columns, rules),
+               "quarantine": rejected_from_labelled(labelled, rules)}
+    for name, df in outputs.items():
+        # No repartition by release: a release holding a large share of the
+        # lines is written by all tasks in parallel.
+        (df.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("release_id").parquet(os.path.join(target_dir, name)))
+    # Counts come from the written partitions; reading only the partition
+    # column touches file footers, not data pages.
+    written = {
+        name: _read_or_empty(spark, os.path.join(target_dir, name), "release_id bigint")
+        .join(pending.select("release_id"), "release_id", "left_semi")
+        .groupBy("release_id").agg(F.count(F.lit(1)).alias(f"n_{name}"))
+        for name in outputs
+    }
+    loaded = (pending.join(written["clean"], "release_id", "left")
+              .join(written["quarantine"], "release_id", "left")
+              .select("release_id", "published_at",
+                      F.coalesce(F.col("n_clean"), F.lit(0)).alias("_c"),
+                      F.coalesce(F.col("n_quarantine"), F.lit(0)).alias("_q")))
+    loaded = loaded.select(
+        "release_id", "published_at",
+        (F.col("_c") + F.col("_q")).cast("bigint").alias("n_lines"),
+        F.col("_c").cast("bigint").alias("n_clean"),
+        F.col("_q").cast("bigint").alias("n_rejected"),
+    )
+    loaded.write.mode("append").parquet(os.path.join(target_dir, "loaded"))
     return ledger(spark, target_dir)
