@@ -10,13 +10,32 @@ import os
 import duckdb
 
 
-def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """Run SQL over the folder's Parquet tables, each registered as a view."""
+_DUCK_TYPES = {
+    "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp", "DOUBLE[]": "array<double>",
+    "VARCHAR[]": "array<string>",
+}
+
+
+def duck_types(sql: str, data_dir: str) -> list[str]:
+    """Spark type names of the SQL result's columns."""
+    con = _connect(data_dir)
+    described = con.execute(f"DESCRIBE {sql}").fetchall()
+    return [_DUCK_TYPES.get(str(row[1]), str(row[1])) for row in described]
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def duck_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """Run SQL over the folder's Parquet tables, each registered as a view."""
+    con = _connect(data_dir)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
@@ -77,6 +96,8 @@ def assert_matches_sql(df, sql: str, data_dir: str, rel: float = 1e-6, abs_tol:
     """A Spark DataFrame equals the SQL's rows, with the same column names."""
     names, expected = duck_rows(sql, data_dir)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
+    spark_types = [f.dataType.simpleString() for f in df.schema.fields]
+    assert spark_types == duck_types(sql, data_dir), f"types differ: {spark_types}"
     assert_same_rows([tuple(r) for r in df.collect()], expected, rel, abs_tol)
 
 
