@@ -63,3 +63,20 @@ def test_revision_changes(lines):
 def test_duplicate_lines(lines):
     got = [tuple(r) for r in revisions.duplicate_lines(lines).collect()]
     assert got == [(2, 5, 4, 1)]
+
+
+def test_upsert_current_table(spark, lines):
+    import tempfile
+
+    from trendcast.sources.current_table import read_current_table, upsert_current
+
+    table = tempfile.mkdtemp(prefix="current-")
+    newer = lines.where("release_id = 2")
+    older = lines.where("release_id = 1")
+    upsert_current(spark, table, newer)
+    after_older = sorted(map(tuple, upsert_current(spark, table, older).collect()))
+    again = sorted(map(tuple, upsert_current(spark, table, lines).collect()))
+    direct = sorted(map(tuple, revisions.current_values(lines).collect()))
+    assert after_older == direct
+    assert again == direct
+    assert sorted(map(tuple, read_current_table(spark, table).collect())) == direct

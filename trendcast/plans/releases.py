@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from trendcast.operators import quality, revisions
 from trendcast.plans.common import HISTORY, TYPED_LINES_CTE, observations, scratch_dir
+from trendcast.sources.current_table import upsert_current
 from trendcast.sources.ingest import ingest_releases
 from trendcast.sources.observations import read_table
 
 
-def current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per cell with its latest reported value and line count."""
-    return revisions.current_values(observations(spark, data_dir))
+def current_observations(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """One row per cell with its latest reported value and line count.
+
+    The lines are upserted into a current-value table (a fresh folder under
+    the session's checkpoint folder unless ``table_dir`` names one), and the
+    table is returned.
+    """
+    table = table_dir or scratch_dir(spark, "current")
+    return upsert_current(spark, table, observations(spark, data_dir))
 
 
 def current_yearly_mean(spark: SparkSession, data_dir: str, history: tuple[int, int] = HISTORY) -> DataFrame:
