@@ -51,9 +51,11 @@ def parse_period(c: Column | str) -> Column:
     """A period read as a decimal number and truncated toward zero to an int.
 
     ``2015.0`` and `` 2014`` give 2015 and 2014; spans such as
-    ``2010 - 2019``, words, empty text and NULL give NULL.
+    ``2010 - 2019``, words, empty text and NULL give NULL. Plain integer text,
+    by far the most common form, takes a cheaper integer cast first; that cast
+    accepts nothing that is not a plain decimal.
     """
-    return parse_number(c).try_cast("int")
+    return F.coalesce(_col(c).try_cast("int"), parse_number(c).try_cast("int"))
 
 
 def as_period(df_type: T.DataType, c: Column | str) -> Column:
