@@ -125,6 +125,29 @@ def test_scenario_forecast(spark, sf001):
     assert {sid for sid, *_ in expected} == {k for k, v in report.items() if v == "ok"}
 
 
+def test_scenario_metrics(spark, sf001):
+    _, scen = duck_rows("SELECT scenario_id, history_start, history_end, degree, topic, stratification1 "
+                        "FROM scenarios", sf001)
+    got = {r["scenario_id"]: r for r in scenarios.scenario_metrics(spark, sf001).collect()}
+    open_window = CLEAN_ROWS_CTE.replace("WHEN _year NOT BETWEEN 2010 AND 2020", "WHEN false")
+    for sid, hs, he, degree, topic, strat in scen:
+        cond = [f"year BETWEEN {hs} AND {he}"]
+        if topic is not None:
+            cond.append(f"topic = '{topic}'")
+        if strat is not None:
+            cond.append(f"stratification1 = '{strat}'")
+        _, points = duck_rows(f"WITH {open_window} SELECT year, avg(data_value) FROM clean "
+                              f"WHERE {' AND '.join(cond)} GROUP BY year ORDER BY year", sf001)
+        if len(points) < degree + 1:
+            assert sid not in got
+            continue
+        row = got[sid]
+        expected = exact_polyfit([p[0] for p in points], [p[1] for p in points], degree)
+        assert row["degree"] == degree and row["n_periods"] == len(points)
+        assert row["coefficients"] == pytest.approx(expected, rel=1e-6)
+        assert row["rmse"] >= 0 and (row["r2"] is None or row["r2"] <= 1)
+
+
 def test_forecast_comparison_parts(spark, sf001):
     comp = national.forecast_comparison(spark, sf001)
     rows = defaultdict(list)

@@ -57,6 +57,8 @@ CASES = [
     (scenarios.scenario_location_forecast, scenarios.SCENARIO_LOCATION_FORECAST_SQL),
     (jobs.explore_job, jobs.EXPLORE_JOB_SQL),
     (jobs.csv_sink, jobs.CSV_SINK_SQL),
+    (series.level_overlap, series.LEVEL_OVERLAP_SQL),
+    (releases.release_lag, releases.RELEASE_LAG_SQL),
 ]
 
 
@@ -65,6 +67,6 @@ def test_matches_reference_sql(spark, sf001, query, sql):
     assert_matches_sql(query(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("query,sql", CASES[:20] + CASES[29:47], ids=[q.__name__ for q, _ in CASES[:20] + CASES[29:47]])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)

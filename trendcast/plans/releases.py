@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendcast.functions.parsing import parse_period
 from trendcast.operators import quality, revisions
 from trendcast.plans.common import HISTORY, TYPED_LINES_CTE, observations, scratch_dir
 from trendcast.sources.current_table import upsert_current
@@ -47,6 +48,17 @@ def release_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.release_quality(observations(spark, data_dir), read_table(spark, data_dir, "releases"))
 
 
+def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release, its lines by lag: publication year minus data year.
+
+    Lines whose year does not read as a year form a NULL lag of their own, so
+    every line of a release is counted once.
+    """
+    lines = observations(spark, data_dir)
+    lag = (F.year("published_at") - parse_period(F.col("year"))).cast("int")
+    return lines.groupBy("release_id", lag.alias("lag")).agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def release_ingest(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load all releases into clean and quarantine tables; return the ledger.
 
@@ -119,6 +131,10 @@ SELECT r.release_id, r.published_at,
        CAST(coalesce(n_not_finite, 0) AS BIGINT) AS n_not_finite
 FROM releases r LEFT JOIN counts c ON r.release_id = c.release_id"""
 
+RELEASE_LAG_SQL = f"""WITH {TYPED_LINES_CTE}
+SELECT release_id, CAST(year(published_at) - _year AS INTEGER) AS lag, count(*) AS n_lines
+FROM typed GROUP BY release_id, lag"""
+
 RELEASE_INGEST_SQL = f"""WITH {_REASON_COUNTS_CTE}
 SELECT r.release_id, r.published_at, CAST(coalesce(n_lines, 0) AS BIGINT) AS n_lines,
        CAST(coalesce(n_clean, 0) AS BIGINT) AS n_clean, CAST(coalesce(n_lines - n_clean, 0) AS BIGINT) AS n_rejected

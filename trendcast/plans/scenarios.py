@@ -104,6 +104,22 @@ def scenario_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return banded.select("scenario_id", "year", "pred", "lower", "upper")
 
 
+def scenario_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fitted scenario: its polynomial in the raw year and in-sample metrics.
+
+    Coefficients are listed highest power first, degree + 1 of them; RMSE is
+    ``sqrt(SSE / n)`` and R2 ``1 - SSE / SST`` over the scenario's yearly
+    points. Scenarios that cannot be fitted have no row (see scenario_report).
+    """
+    fits, big = scenario_fits(spark, data_dir)
+    usable = fits.where(F.col("_a0").isNotNull() & (F.col("degree") >= 0))
+    coeffs = trends.raw_coefficient_array(big, F.col("_c"), F.col("_s"), F.col("degree"))
+    return usable.select(
+        "scenario_id", "degree", F.col("n_periods").cast("bigint").alias("n_periods"),
+        coeffs.alias("coefficients"), "rmse", "r2",
+    )
+
+
 def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario with its status: 'ok' or why it gives no forecast rows."""
     scen = scenarios_table(spark, data_dir)

@@ -120,6 +120,24 @@ def grid_means(spark: SparkSession, data_dir: str, cell: float = 1.0) -> DataFra
     return agg.grid_means(clean_rows(spark, data_dir), "x_lon", "y_lat", "data_value", cell)
 
 
+def level_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state code and year: the state-level mean beside the mean of county rows.
+
+    County, state and nation rows are mixed in one table with nothing marking
+    the overlap; this puts a state's own figure next to its counties' in one
+    aggregation, with no join.
+    """
+    rows = clean_rows(spark, data_dir).where(F.col("location_abbr").isNotNull())
+    level = F.col("geographic_level")
+    v = F.col("data_value")
+    return rows.groupBy("location_abbr", "year").agg(
+        F.avg(F.when(level == "State", v)).alias("state_rate"),
+        F.avg(F.when(level == "County", v)).alias("county_rate"),
+        F.count_if(level == "State").alias("n_state"),
+        F.count_if(level == "County").alias("n_county"),
+    )
+
+
 def approx_yearly_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the rate per year, with exact row counts."""
     return agg.approx_quantiles(clean_rows(spark, data_dir), ["year"], "data_value",
@@ -186,6 +204,13 @@ SELECT location_abbr, stratification1, avg_rate,
                                ORDER BY avg_rate DESC, stratification1 ASC NULLS FIRST) AS INTEGER) AS rank
 FROM means"""
 
+LEVEL_OVERLAP_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT location_abbr, year, avg(CASE WHEN geographic_level = 'State' THEN data_value END) AS state_rate,
+       avg(CASE WHEN geographic_level = 'County' THEN data_value END) AS county_rate,
+       CAST(count_if(geographic_level = 'State') AS BIGINT) AS n_state,
+       CAST(count_if(geographic_level = 'County') AS BIGINT) AS n_county
+FROM clean WHERE location_abbr IS NOT NULL GROUP BY location_abbr, year"""
+
 GRID_MEANS_SQL = f"""WITH {CLEAN_ROWS_CTE}
 SELECT CAST(floor(x_lon / 1.0) AS BIGINT) AS cell_lon, CAST(floor(y_lat / 1.0) AS BIGINT) AS cell_lat,
        count(*) AS n_rows, avg(data_value) AS avg_rate
