@@ -82,3 +82,31 @@ def test_explore_sections(spark):
     assert rows[("stratum", "Women")][1] == 1
     assert tables["schema_report"].count() == len(DIRTY_COLUMNS)
     assert tables["preview"].where("stage = 'clean'").count() == 5
+
+
+def test_written_tables_equal_the_queries(spark, sf001):
+    from support import assert_same_rows
+    from trendcast.plans import groups, national, series
+
+    out = tempfile.mkdtemp(prefix="forecast-")
+    metrics = {r["model"]: r for r in jobs.forecast_job(spark, sf001, out).collect()}
+    assert set(metrics) == {"linear", "forest", "poly2"}
+
+    def back(name, schema):
+        return [tuple(r) for r in spark.read.options(**CSV_OPTIONS).schema(schema).csv(os.path.join(out, name)).collect()]
+
+    band = "year bigint, pred double, lower double, upper double"
+    assert_same_rows(back("series", "year int, death_rate double"),
+                     [tuple(r) for r in series.yearly_mean(spark, sf001).collect()], rel=1e-9)
+    assert_same_rows(back("forecast_linear", band),
+                     [tuple(r) for r in national.linear_forecast(spark, sf001).collect()], rel=1e-9)
+    assert_same_rows(back("forecast_poly", band),
+                     [tuple(r) for r in national.poly_forecast(spark, sf001).collect()], rel=1e-9)
+    assert_same_rows(back("forecast_forest", band),
+                     [tuple(r) for r in national.forest_forecast(spark, sf001).collect()], rel=1e-9)
+    assert_same_rows(back("group_forecast", "location_abbr string, year bigint, predicted_rate double"),
+                     [tuple(r) for r in groups.location_forecast(spark, sf001).collect()], rel=1e-9)
+    comparison = back("comparison", "series string, year bigint, value double, lower double, upper double")
+    assert len(comparison) == 11 + 30
+    assert metrics["linear"]["coefficients"] == pytest.approx(
+        national.linear_metrics(spark, sf001).first()["coefficients"], rel=1e-9)
