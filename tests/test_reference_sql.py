@@ -59,6 +59,7 @@ CASES = [
     (jobs.csv_sink, jobs.CSV_SINK_SQL),
     (series.level_overlap, series.LEVEL_OVERLAP_SQL),
     (releases.release_lag, releases.RELEASE_LAG_SQL),
+    (groups.place_poly_forecast, groups.PLACE_POLY_FORECAST_SQL),
 ]
 
 

@@ -20,12 +20,12 @@ from trendcast.operators import trends
 from trendcast.plans.common import (
     BACKTEST_TEST,
     BACKTEST_TRAIN,
+    CLEAN_ROWS_CTE,
     HISTORY,
     HORIZON,
     MIN_PERIODS,
     MIN_ROWS,
     TARGET_YEAR,
-    CLEAN_ROWS_CTE,
     Z,
     check_horizon,
     clean_rows,
@@ -112,13 +112,26 @@ def location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def location_poly_forecast(spark: SparkSession, data_dir: str, target: int = TARGET_YEAR) -> DataFrame:
-    """Per state code, the least-squares quadratic through its yearly means, at 2030."""
+def _poly_at_target(spark: SparkSession, data_dir: str, key: str, target: int) -> DataFrame:
     c, s = window_center_scale(*HISTORY)
-    fits = group_fits(clean_rows(spark, data_dir), ["location_abbr"], 2, min_periods=3)
+    fits = group_fits(clean_rows(spark, data_dir), [key], 2, min_periods=3)
     at = fits.withColumn("year", F.lit(target).cast("bigint"))
     banded = trends.banded_predictions(at, 2, c, s, 0.0)
-    return banded.select("location_abbr", "year", F.col("pred").alias("predicted_rate"))
+    return banded.select(key, "year", F.col("pred").alias("predicted_rate"))
+
+
+def location_poly_forecast(spark: SparkSession, data_dir: str, target: int = TARGET_YEAR) -> DataFrame:
+    """Per state code, the least-squares quadratic through its yearly means, at 2030."""
+    return _poly_at_target(spark, data_dir, "location_abbr", target)
+
+
+def place_poly_forecast(spark: SparkSession, data_dir: str, target: int = TARGET_YEAR) -> DataFrame:
+    """Per place id, the least-squares quadratic through its yearly means, at 2030.
+
+    Many small groups, many of them below the three rows and three years a
+    quadratic needs; all are fitted in the same one-pass plan.
+    """
+    return _poly_at_target(spark, data_dir, "location_id", target)
 
 
 def location_trend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,29 +220,34 @@ SELECT location_abbr, sl AS slope,
        CAST(row_number() OVER (ORDER BY sl DESC, location_abbr ASC) AS INTEGER) AS rank
 FROM f WHERE n_rows >= 3 AND n_periods >= 2"""
 
-LOCATION_POLY_FORECAST_SQL = f"""WITH {CLEAN_ROWS_CTE},
+def _group_poly_sql(key: str) -> str:
+    return f"""WITH {CLEAN_ROWS_CTE},
 s AS (
-  SELECT location_abbr, year, avg(data_value) AS rate, count(*) AS n FROM clean
-  WHERE location_abbr IS NOT NULL GROUP BY location_abbr, year
+  SELECT {key}, year, avg(data_value) AS rate, count(*) AS n FROM clean
+  WHERE {key} IS NOT NULL GROUP BY {key}, year
 ),
 m AS (
-  SELECT location_abbr, sum(n) AS n_rows, count(*) AS n_periods,
+  SELECT {key}, sum(n) AS n_rows, count(*) AS n_periods,
          var_pop(year - 2015.0) AS vu, var_pop(power(year - 2015.0, 2)) AS vq,
          covar_pop(year - 2015.0, power(year - 2015.0, 2)) AS cuq, covar_pop(year - 2015.0, rate) AS cuy,
          covar_pop(power(year - 2015.0, 2), rate) AS cqy, avg(year - 2015.0) AS au,
          avg(power(year - 2015.0, 2)) AS aq, avg(rate) AS ay
-  FROM s GROUP BY location_abbr
+  FROM s GROUP BY {key}
 ),
 b AS (
-  SELECT location_abbr, n_rows, n_periods, ay, au, aq,
+  SELECT {key}, n_rows, n_periods, ay, au, aq,
          (cuy * vq - cqy * cuq) / (vu * vq - cuq * cuq) AS b1,
          (cqy * vu - cuy * cuq) / (vu * vq - cuq * cuq) AS b2
   FROM m WHERE n_rows >= 3 AND n_periods >= 3
 )
-SELECT location_abbr, CAST(2030 AS BIGINT) AS year,
+SELECT {key}, CAST(2030 AS BIGINT) AS year,
        (ay - b1 * au - b2 * aq) + 15.0 * (b1 + 15.0 * b2) AS predicted_rate
 FROM b"""
 
+
+LOCATION_POLY_FORECAST_SQL = _group_poly_sql("location_abbr")
+PLACE_POLY_FORECAST_SQL = _group_poly_sql("location_id")
+
 LOCATION_BACKTEST_SQL = f"""WITH {CLEAN_ROWS_CTE}, {_group_line_cte("location_abbr", "WHERE year BETWEEN 2010 AND 2017")}
 SELECT s.location_abbr, s.year, s.rate AS observed, ay + sl * (s.year - ax) AS pred,
        ay + sl * (s.year - ax) - s.rate AS error
