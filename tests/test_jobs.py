@@ -110,3 +110,23 @@ def test_written_tables_equal_the_queries(spark, sf001):
     assert len(comparison) == 11 + 30
     assert metrics["linear"]["coefficients"] == pytest.approx(
         national.linear_metrics(spark, sf001).first()["coefficients"], rel=1e-9)
+
+
+def test_explore_job_writes_its_profiles(spark, sf0001):
+    from support import assert_same_rows
+    from trendcast.plans import profiles
+
+    out = tempfile.mkdtemp(prefix="explore-")
+    sections = jobs.explore_job(spark, sf0001, out)
+    assert {r["section"] for r in sections.collect()} == {"yearly", "location", "stratum"}
+    summary = spark.read.options(**CSV_OPTIONS).schema(
+        "column string, count bigint, mean double, stddev double, min string, max string"
+    ).csv(os.path.join(out, "column_summary"))
+    # CSV reads empty text back as NULL.
+    expected = [tuple(None if v == "" else v for v in r) for r in profiles.column_summary(spark, sf0001).collect()]
+    assert_same_rows([tuple(r) for r in summary.collect()], expected, rel=1e-9)
+    report = spark.read.options(**CSV_OPTIONS).csv(os.path.join(out, "schema_report"))
+    assert report.count() == 22
+    missing = spark.read.options(**CSV_OPTIONS).csv(os.path.join(out, "missing_counts"))
+    assert missing.count() == 1 and len(missing.columns) == 22
+    assert spark.read.options(**CSV_OPTIONS).csv(os.path.join(out, "preview")).count() == 10

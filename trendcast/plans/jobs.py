@@ -160,10 +160,15 @@ def explore_tables(spark: SparkSession, raw: DataFrame, k: int = TOP_K, n: int =
 
 
 def explore_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The exploration job over a data folder; side tables are written when ``out_dir`` is given."""
+    """The exploration job over a data folder; returns the ranked sections.
+
+    The profiles (schema report, raw column summary, raw and clean previews,
+    missing counts after cleaning) are written as header-CSV folders under
+    ``out_dir``, a fresh folder under the checkpoint folder by default.
+    """
     tables = explore_tables(spark, observations(spark, data_dir))
-    if out_dir:
-        write_tables({k: v for k, v in tables.items() if k != "sections"}, out_dir)
+    out = out_dir or scratch_dir(spark, "explore")
+    write_tables({k: v for k, v in tables.items() if k != "sections"}, out)
     return tables["sections"]
 
 
