@@ -1,4 +1,8 @@
-"""Small hand-checkable inputs; expected values follow from arithmetic."""
+"""Small hand-checkable inputs; expected values follow from arithmetic.
+
+All rows here are made up for the tests, including the deliberately malformed
+years and rates.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,8 @@ CURVED = [
     (2016, 391.0), (2017, 393.0), (2018, 396.0), (2019, 400.0), (2020, 416.0),
 ]
 
-# Dirty observation lines: text years and rates as release files send them.
+# Dirty observation lines, made up for the tests: text years and rates in the
+# malformed forms release files can carry.
 DIRTY_COLUMNS = ["year", "location_abbr", "stratification1", "data_value", "note"]
 DIRTY = [
     ("2009", "AA", "Men", "999", "before the window"),

@@ -14,6 +14,7 @@ from trendcast.sources.sinks import read_metrics
 
 
 def write_dirty_csv(folder: str) -> str:
+    """Write the made-up dirty lines as a header CSV file."""
     path = os.path.join(folder, "observations.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write(",".join(DIRTY_COLUMNS) + "\n")

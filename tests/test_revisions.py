@@ -23,6 +23,7 @@ def line(year, value, release, at, place=7, strat="Men"):
 
 @pytest.fixture
 def lines(spark):
+    # Made-up release lines for one place, with revisions, ties and repeats.
     rows = [
         line("2014", "10.0", 1, T1),
         line("2014.0", "12.5", 2, T2),       # same cell, later revision
