@@ -61,9 +61,12 @@ def test_streams_resume_without_loss_or_double_counting(spark, sf0001):
 
     _land(spark, obs, landing, order[:1])
     run_all()
+    jobs.compact_current(spark, out)
     _land(spark, obs, landing, order[1:])
     run_all()
     run_all()  # nothing new: nothing changes
+    assert_same_rows(_rows(jobs.read_current(spark, out)), _rows(current_values(obs)))
+    jobs.compact_current(spark, out)
 
     assert_same_rows(_rows(jobs.read_appended(spark, out, "clean")), _rows(clean(obs)))
     assert_same_rows(_rows(jobs.read_appended(spark, out, "quarantine")), _rows(rejected(obs)))
