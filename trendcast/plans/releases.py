@@ -52,10 +52,12 @@ def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per release, its lines by lag: publication year minus data year.
 
     Lines whose year does not read as a year form a NULL lag of their own, so
-    every line of a release is counted once.
+    every line of a release is counted once. The publication year is taken
+    in UTC, whatever the session's time zone.
     """
     lines = observations(spark, data_dir)
-    lag = (F.year("published_at") - parse_period(F.col("year"))).cast("int")
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("published_at").cast("timestamp_ntz"))
+    lag = (F.year(utc) - parse_period(F.col("year"))).cast("int")
     return lines.groupBy("release_id", lag.alias("lag")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -132,7 +134,7 @@ SELECT r.release_id, r.published_at,
 FROM releases r LEFT JOIN counts c ON r.release_id = c.release_id"""
 
 RELEASE_LAG_SQL = f"""WITH {TYPED_LINES_CTE}
-SELECT release_id, CAST(year(published_at) - _year AS INTEGER) AS lag, count(*) AS n_lines
+SELECT release_id, CAST(year(timezone('UTC', published_at)) - _year AS INTEGER) AS lag, count(*) AS n_lines
 FROM typed GROUP BY release_id, lag"""
 
 RELEASE_INGEST_SQL = f"""WITH {_REASON_COUNTS_CTE}
