@@ -110,3 +110,17 @@ def test_grid_cells(spark):
                                "x double, y double, v double")
     got = [tuple(r) for r in agg.grid_means(df, "x", "y", "v").collect()]
     assert sorted(got) == [(-1, 1, 2, 3.0)]
+
+
+def test_distributed_ranking_equals_one_window(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up scores with many ties, a NULL key, NULL and NaN scores.
+    rows = [(f"k{i:04d}", float(rnd.randint(0, 40))) for i in range(900)]
+    rows += [(None, 7.0), ("n1", None), ("n2", float("nan")), ("n3", None)]
+    df = spark.createDataFrame(rows, "k string, s double").repartition(7)
+    expected = {r["k"]: r["rank"] for r in agg.rank_rows(df, "s", ["k"]).collect()}
+    for buckets in (1, 4, 64):
+        got = {r["k"]: r["rank"] for r in agg.rank_rows_distributed(df, "s", ["k"], buckets=buckets).collect()}
+        assert got == expected

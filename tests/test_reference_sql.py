@@ -60,6 +60,7 @@ CASES = [
     (series.level_overlap, series.LEVEL_OVERLAP_SQL),
     (releases.release_lag, releases.RELEASE_LAG_SQL),
     (groups.place_poly_forecast, groups.PLACE_POLY_FORECAST_SQL),
+    (series.place_ranking, series.PLACE_RANKING_SQL),
 ]
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendcast.sources.checkpoints import materialize
+
 
 def _not_null(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -54,6 +56,38 @@ def rank_rows(df: DataFrame, score: str, keys: Sequence[str], partition: Sequenc
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
+def rank_rows_distributed(df: DataFrame, score: str, keys: Sequence[str], name: str = "rank",
+                          buckets: int = 256) -> DataFrame:
+    """Number rows like :func:`rank_rows`, for tables too large for one task.
+
+    Approximate quantiles of the score cut the rows into ``buckets`` ranges
+    (equal scores always share a range); each range is counted, the counts
+    become starting offsets, and rows are numbered inside their range in
+    parallel. Only the ``buckets - 1`` cut points reach the driver, and the
+    offset table joined back has at most ``buckets + 2`` rows. The input is
+    read three times, so it is checkpointed first.
+    """
+    df = materialize(df)
+    s = F.col(score)
+    probabilities = [i / buckets for i in range(1, buckets)]
+    cuts = df.where(s.isNotNull() & ~F.isnan(s)).agg(
+        F.percentile_approx(score, probabilities, 10 * buckets)).first()[0] or []
+    cut_array = F.array(*[F.lit(float(c)) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<double>")
+    above = F.size(F.filter(cut_array, lambda c: c > s))
+    # Highest scores first: NaN (which sorts above all numbers), then ranges
+    # by descending score, then NULL scores last.
+    bucket = F.when(F.isnan(s), F.lit(-1)).when(s.isNull(), F.lit(buckets + 1)).otherwise(above)
+    tagged = df.withColumn("_bucket", bucket)
+    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.withColumn(
+        "_offset", F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("_bucket", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_bucket").orderBy(*ranking_order(score, keys))
+    numbered = tagged.join(F.broadcast(offsets), "_bucket")
+    return numbered.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int")).drop(
+        "_bucket", "_offset")
+
+
 def top_k(df: DataFrame, score: str, keys: Sequence[str], k: int, name: str = "rank") -> DataFrame:
     """The k best rows by score, numbered.
 

@@ -115,6 +115,17 @@ def top_places(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     return agg.top_k(means, "avg_rate", ["location_id"], k).select("location_id", "avg_rate", "n_rows", "rank")
 
 
+def place_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place id ranked by mean rate, highest first; ties by id, NULL first.
+
+    Place ids grow with the data, so the ranking is numbered in parallel
+    ranges rather than in one window.
+    """
+    means = agg.group_means(clean_rows(spark, data_dir), ["location_id"], "data_value")
+    ranked = agg.rank_rows_distributed(means, "avg_rate", ["location_id"])
+    return ranked.select("location_id", "avg_rate", "n_rows", "rank")
+
+
 def grid_means(spark: SparkSession, data_dir: str, cell: float = 1.0) -> DataFrame:
     """Row count and mean rate per grid cell of ``cell`` degrees."""
     return agg.grid_means(clean_rows(spark, data_dir), "x_lon", "y_lat", "data_value", cell)
@@ -195,6 +206,7 @@ LOCATION_RANKING_SQL = _ranking_sql("location_abbr")
 TOP_LOCATIONS_SQL = _ranking_sql("location_abbr", TOP_K)
 STRATUM_RANKING_SQL = _ranking_sql("stratification1")
 TOP_PLACES_SQL = _ranking_sql("location_id", TOP_K, extra=", n_rows")
+PLACE_RANKING_SQL = _ranking_sql("location_id", extra=", n_rows")
 
 LOCATION_STRATUM_RANKING_SQL = f"""WITH {CLEAN_ROWS_CTE},
 means AS (SELECT location_abbr, stratification1, avg(data_value) AS avg_rate
