@@ -131,3 +131,19 @@ def test_explore_job_writes_its_profiles(spark, sf0001):
     missing = spark.read.options(**CSV_OPTIONS).csv(os.path.join(out, "missing_counts"))
     assert missing.count() == 1 and len(missing.columns) == 22
     assert spark.read.options(**CSV_OPTIONS).csv(os.path.join(out, "preview")).count() == 10
+
+
+def test_command_line_on_camel_case_headers(spark):
+    folder = tempfile.mkdtemp(prefix="cli-")
+    path = os.path.join(folder, "rates.csv")
+    # Made-up lines in the release files' own header style.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("Year,LocationAbbr,Stratification1,Data_Value,Note\n")
+        for row in DIRTY:
+            f.write(",".join("" if v is None else v for v in row) + "\n")
+    out = os.path.join(folder, "out")
+    jobs.main(["forecast", "--data_path", path, "--out_dir", out])
+    group = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(os.path.join(out, "group_forecast"))
+    assert [(r[0], r[1], r[2]) for r in group.collect()] == [("AA", 2030, pytest.approx(75.0))]
+    series = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(os.path.join(out, "series"))
+    assert sorted((r[0], r[1]) for r in series.collect()) == [(2010, 30.0), (2015, 40.0), (2020, 45.0)]

@@ -10,6 +10,7 @@ scan is needed, or with inference when no schema is given.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -66,13 +67,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def snake_case(name: str) -> str:
+    """A header name in lower snake case: ``LocationAbbr`` -> ``location_abbr``.
+
+    Release files name columns in CamelCase (``Year``, ``LocationAbbr``,
+    ``Data_Value``, ``TopicID``); the library's columns are their snake-case
+    forms.
+    """
+    spaced = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name.strip())
+    return re.sub(r"[\s_]+", "_", spaced).lower()
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its snake-case form."""
+    return df.toDF(*[snake_case(c) for c in df.columns])
+
+
 def read_observations(spark: SparkSession, path: str, fmt: str = "parquet",
                       schema: T.StructType | None = None) -> DataFrame:
     """Read raw observation lines from Parquet or header CSV.
 
-    CSV without a schema is read as text, columns named by the header: no
-    inference scan is needed, and cleaning reads the period and measure text
-    leniently anyway.
+    CSV without a schema is read as text, columns named by the header in
+    snake case: no inference scan is needed, and cleaning reads the period
+    and measure text leniently anyway.
     """
     if fmt == "parquet":
         reader = spark.read
@@ -80,7 +97,8 @@ def read_observations(spark: SparkSession, path: str, fmt: str = "parquet",
             reader = reader.schema(schema)
         return reader.parquet(path)
     if fmt == "csv":
-        return read_csv(spark, path, schema, infer=False)
+        df = read_csv(spark, path, schema, infer=False)
+        return df if schema is not None else normalize_columns(df)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
