@@ -61,6 +61,7 @@ CASES = [
     (releases.release_lag, releases.RELEASE_LAG_SQL),
     (groups.place_poly_forecast, groups.PLACE_POLY_FORECAST_SQL),
     (series.place_ranking, series.PLACE_RANKING_SQL),
+    (scenarios.scenario_report, scenarios.SCENARIO_REPORT_SQL),
 ]
 
 

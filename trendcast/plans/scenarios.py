@@ -168,6 +168,26 @@ FORECAST_HORIZON_SQL = """
 SELECT scenario_id, CAST(unnest(range(horizon_start, horizon_end + 1)) AS BIGINT) AS year
 FROM scenarios WHERE horizon_start <= horizon_end"""
 
+SCENARIO_REPORT_SQL = f"""WITH {TYPED_LINES_CTE},
+ok AS (
+  SELECT _year AS year, topic, stratification1 FROM typed
+  WHERE _year IS NOT NULL AND _value IS NOT NULL AND isfinite(_value)
+),
+n AS (
+  SELECT sc.scenario_id, count(DISTINCT o.year) AS n_periods
+  FROM scenarios sc JOIN ok o
+    ON o.year BETWEEN sc.history_start AND sc.history_end
+   AND (sc.topic IS NULL OR o.topic = sc.topic)
+   AND (sc.stratification1 IS NULL OR o.stratification1 = sc.stratification1)
+  GROUP BY sc.scenario_id
+)
+SELECT sc.scenario_id, sc.label, CAST(coalesce(n.n_periods, 0) AS BIGINT) AS n_periods,
+       CASE WHEN sc.horizon_start > sc.horizon_end THEN 'reversed_horizon'
+            WHEN sc.degree < 0 THEN 'invalid_degree'
+            WHEN coalesce(n.n_periods, 0) < sc.degree + 1 THEN 'too_few_periods'
+            ELSE 'ok' END AS status
+FROM scenarios sc LEFT JOIN n ON sc.scenario_id = n.scenario_id"""
+
 SCENARIO_LOCATION_FORECAST_SQL = f"""WITH {TYPED_LINES_CTE},
 ok AS (
   SELECT _year AS year, _value AS v, location_abbr, topic, stratification1 FROM typed
