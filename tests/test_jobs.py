@@ -147,3 +147,13 @@ def test_command_line_on_camel_case_headers(spark):
     assert [(r[0], r[1], r[2]) for r in group.collect()] == [("AA", 2030, pytest.approx(75.0))]
     series = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(os.path.join(out, "series"))
     assert sorted((r[0], r[1]) for r in series.collect()) == [(2010, 30.0), (2015, 40.0), (2020, 45.0)]
+
+
+def test_location_forecast_writes_its_table(spark, sf0001):
+    from support import assert_same_rows
+    from trendcast.plans import groups
+
+    out = tempfile.mkdtemp(prefix="group-")
+    written = groups.location_forecast(spark, sf0001, out)
+    assert_same_rows([tuple(r) for r in written.collect()],
+                     [tuple(r) for r in groups.location_forecast(spark, sf0001).collect()], rel=1e-12)

@@ -30,6 +30,8 @@ from trendcast.plans.common import (
     check_horizon,
     clean_rows,
 )
+from trendcast.sources.observations import CSV_OPTIONS
+from trendcast.sources.sinks import write_tables
 
 
 def group_series(clean_df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,9 +50,17 @@ def _forecast(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     return group_line_forecast(clean_rows(spark, data_dir), keys).orderBy(*keys)
 
 
-def location_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state code, the trend line at 2030, for all qualifying codes at once."""
-    return _forecast(spark, data_dir, ["location_abbr"])
+def location_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per state code, the trend line at 2030, for all qualifying codes at once.
+
+    With ``out_dir`` the table is also written there as ``group_forecast``
+    (header CSV, sorted by code) and the written table is returned.
+    """
+    out = _forecast(spark, data_dir, ["location_abbr"])
+    if out_dir is None:
+        return out
+    path = write_tables({"group_forecast": out}, out_dir)["group_forecast"]
+    return spark.read.options(**CSV_OPTIONS).schema(out.schema).csv(path)
 
 
 def place_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
