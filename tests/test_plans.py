@@ -27,3 +27,19 @@ def test_polynomial_fit_stays_in_the_jvm(spark, sf001):
     text = plan_text(national.poly_forecast(spark, sf001))
     assert "Python" not in text
     assert text.count("FileScan parquet") == 1
+
+
+def test_typed_period_prunes_partitions(spark):
+    import tempfile
+
+    from trendcast.operators.cleaning import clean
+
+    folder = tempfile.mkdtemp(prefix="by-year-") + "/table"
+    # Made-up typed lines, stored partitioned by year.
+    rows = [(y, f"{100 + y % 7}.5", "AA") for y in range(2000, 2025) for _ in range(3)]
+    spark.createDataFrame(rows, "year int, data_value string, location_abbr string") \
+        .write.partitionBy("year").parquet(folder)
+    cleaned = clean(spark.read.parquet(folder))
+    text = plan_text(cleaned)
+    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text and ">= 2010" in text
+    assert sorted({r["year"] for r in cleaned.collect()}) == list(range(2010, 2021))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendcast.functions.parsing import as_measure, as_period, finite_value, is_finite
 
@@ -34,14 +35,18 @@ class CleaningRules:
     history_end: int | None = 2020
     finite_only: bool = True
 
-    def in_window(self, period: Column) -> Column:
+    def in_window(self, period: Column, single_reference: bool = True) -> Column:
         """True when the period lies in the window; an open end admits all.
 
-        A closed window is tested as a distance from its middle, so the period
-        expression is referenced once.
+        With ``single_reference`` a closed window is tested as a distance from
+        its middle, so a parsed period expression is evaluated once. A bare
+        period column is better tested as a plain range, which the scan can
+        push down and use to prune partitions.
         """
         lo, hi = self.history_start, self.history_end
         if lo is not None and hi is not None:
+            if not single_reference:
+                return period.between(lo, hi)
             return F.abs(period - F.lit((lo + hi) / 2.0)) <= F.lit((hi - lo) / 2.0)
         if lo is not None:
             return period >= lo
@@ -87,7 +92,8 @@ def clean(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     typed = df.where(raw_present).withColumns({rules.period: period, rules.value: value})
     p = F.col(rules.period)
     v = F.col(rules.value)
-    keep = rules.in_window(p) & (finite_value(v) if rules.finite_only else v.isNotNull())
+    parsed = not isinstance(df.schema[rules.period].dataType, T.IntegerType)
+    keep = rules.in_window(p, single_reference=parsed) & (finite_value(v) if rules.finite_only else v.isNotNull())
     return typed.where(keep)
 
 
