@@ -12,8 +12,8 @@ rescanning the input, and a lost executor never forces a rescan either.
 
 Run from the command line::
 
-    python -m trendcast.plans.jobs forecast --data_path obs.csv --out_dir out --start 2021 --end 2030
-    python -m trendcast.plans.jobs explore --data_path obs.csv --out_dir eda
+    python -m trendcast forecast --data_path obs.csv --out_dir out --start 2021 --end 2030
+    python -m trendcast explore --data_path obs.csv --out_dir eda
 """
 
 from __future__ import annotations
