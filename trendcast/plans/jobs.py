@@ -95,8 +95,8 @@ def run_forecast_job(spark: SparkSession, data_path: str, out_dir: str, start: i
                      target: int = TARGET_YEAR) -> DataFrame:
     """Run the forecast job on raw lines at ``data_path``; return the evaluation summary.
 
-    The forest is fitted once; its metrics row is materialised before being
-    written so the written and returned summaries come from the same model.
+    The forest is fitted once, so the written forecasts and the returned
+    summary (read back from what was written) come from the same model.
     """
     check_horizon(start, end)
     raw = read_observations(spark, data_path, fmt)
