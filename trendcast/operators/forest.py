@@ -82,10 +82,14 @@ def forest_scores(model: RandomForestRegressionModel, series: DataFrame, horizon
         {"_rmse": F.sqrt(F.col("_sse") / F.col("_n")),
          "_r2": F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))}
     )
-    metrics = scored.where(t).limit(1).select(
+    # Every training row carries the same window values; one global
+    # aggregate turns them into the single metrics row.
+    metrics = scored.where(t).agg(
+        F.first("_rmse").alias("rmse"), F.first("_r2").alias("r2")
+    ).select(
         F.lit("forest").alias("model"),
-        F.col("_rmse").alias("rmse"),
-        F.col("_r2").alias("r2"),
+        "rmse",
+        "r2",
         F.lit(None).cast("double").alias("intercept"),
         F.lit(None).cast("array<double>").alias("coefficients"),
     )
