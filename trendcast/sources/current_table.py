@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from trendcast.operators.revisions import current_values, merge_current
+from trendcast.sources.checkpoints import materialize
 
 LEDGER_SCHEMA = "version bigint, release_id bigint"
 CURRENT_SCHEMA = (
@@ -59,7 +60,9 @@ def upsert_current(spark: SparkSession, table_dir: str, lines: DataFrame) -> Dat
     """Merge the lines of releases not yet merged; return the table after the upsert."""
     merged_releases = _ledger(spark, table_dir).select("release_id")
     new_lines = lines.join(merged_releases, "release_id", "left_anti")
-    releases = new_lines.select("release_id").distinct()
+    # The set of new releases (one row per release) is checkpointed, so the
+    # emptiness test and the ledger entry do not each rescan the lines.
+    releases = materialize(new_lines.select("release_id").distinct())
     if releases.isEmpty():
         return read_current_table(spark, table_dir)
     version = _latest_version(spark, table_dir) + 1
