@@ -43,3 +43,14 @@ def test_typed_period_prunes_partitions(spark):
     text = plan_text(cleaned)
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text and ">= 2010" in text
     assert sorted({r["year"] for r in cleaned.collect()}) == list(range(2010, 2021))
+
+
+def test_every_shuffle_follows_a_partial_aggregate(spark, sf001):
+    """A hot key cannot overload a reducer: rows are combined before each exchange."""
+    for query in (groups.location_forecast, groups.place_forecast, series.group_support):
+        lines = plan_text(query(spark, sf001)).splitlines()
+        exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+        assert len(exchanges) >= 2, query.__name__
+        for i in exchanges:
+            below = "\n".join(lines[i + 1:i + 3])
+            assert "partial_" in below, f"{query.__name__}: {lines[i].strip()}"
