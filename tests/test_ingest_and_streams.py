@@ -76,3 +76,24 @@ def test_streams_resume_without_loss_or_double_counting(spark, sf0001):
     quality = jobs.read_summary(spark, out, "release_quality")
     assert quality.count() == len(order)
     assert quality.agg(F.sum("n_lines")).first()[0] == obs.count()
+
+
+def test_stream_over_csv_release_files(spark, sf0001):
+    from trendcast.sources.observations import write_csv
+
+    obs = observations(spark, sf0001)
+    order = [r[0] for r in read_table(spark, sf0001, "releases").orderBy("published_at").select("release_id").collect()]
+    root = tempfile.mkdtemp(prefix="csv-stream-")
+    landing = os.path.join(root, "landing")
+    for rid in order:
+        # One header-CSV folder per release, as release files arrive.
+        write_csv(obs.where(F.col("release_id") == rid), os.path.join(landing, f"release={rid}"))
+    stream = jobs.read_release_stream(spark, os.path.join(landing, "*"), files_per_batch=1, fmt="csv")
+    out = os.path.join(root, "out")
+    jobs.start_clean_stream(stream, out, os.path.join(root, "ckpt")).awaitTermination()
+    # CSV reads empty text back as NULL; compare on that footing.
+    def blank_to_null(df):
+        return df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
+                           if t == "string" else F.col(c) for c, t in df.dtypes])
+    assert_same_rows(_rows(jobs.read_appended(spark, out, "clean")), _rows(clean(blank_to_null(obs))))
+    assert_same_rows(_rows(jobs.read_appended(spark, out, "quarantine")), _rows(rejected(blank_to_null(obs))))
