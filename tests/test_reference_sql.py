@@ -62,6 +62,7 @@ CASES = [
     (groups.place_poly_forecast, groups.PLACE_POLY_FORECAST_SQL),
     (series.place_ranking, series.PLACE_RANKING_SQL),
     (scenarios.scenario_report, scenarios.SCENARIO_REPORT_SQL),
+    (scenarios.invalid_horizons, scenarios.INVALID_HORIZONS_SQL),
 ]
 
 

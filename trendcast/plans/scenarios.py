@@ -168,6 +168,9 @@ FORECAST_HORIZON_SQL = """
 SELECT scenario_id, CAST(unnest(range(horizon_start, horizon_end + 1)) AS BIGINT) AS year
 FROM scenarios WHERE horizon_start <= horizon_end"""
 
+INVALID_HORIZONS_SQL = """
+SELECT scenario_id, label, horizon_start, horizon_end FROM scenarios WHERE horizon_start > horizon_end"""
+
 SCENARIO_REPORT_SQL = f"""WITH {TYPED_LINES_CTE},
 ok AS (
   SELECT _year AS year, topic, stratification1 FROM typed
