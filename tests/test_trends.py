@@ -187,3 +187,10 @@ def test_forest_invariants(spark):
     again = fit_forest(series.repartition(4), "year", "death_rate", ForestSettings())
     _, fc2 = forest_scores(again, series, years, "year", "death_rate", 1.96)
     assert {r["pred"] for r in fc2.collect()} == {p}
+
+
+def test_year_bounded_outputs_come_sorted(spark):
+    points = [(2010 + i, float(v)) for i, v in enumerate([5, 3, 8, 1, 9, 2, 7, 4, 6, 0, 10])]
+    summary = national.polynomial_summary(series_df(spark, points).repartition(5), 2)
+    years = [r["year"] for r in national.forecast_rows(summary, 2, (2021, 2040)).collect()]
+    assert years == list(range(2021, 2041))

@@ -88,6 +88,17 @@ def rank_rows_distributed(df: DataFrame, score: str, keys: Sequence[str], name:
         "_bucket", "_offset")
 
 
+def sort_bounded(df: DataFrame, *columns: str) -> DataFrame:
+    """Sort a table whose size is bounded by a small domain, such as years.
+
+    Meant for final outputs of at most one row per period or horizon year,
+    computed after a shuffle: they are sorted in one partition, which skips
+    the sampling job a global sort runs to pick range boundaries. Tables that
+    grow with the data keep ``orderBy``.
+    """
+    return df.coalesce(1).sortWithinPartitions(*columns)
+
+
 def top_k(df: DataFrame, score: str, keys: Sequence[str], k: int, name: str = "rank") -> DataFrame:
     """The k best rows by score, numbered.
 

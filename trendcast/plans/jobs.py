@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendcast.operators import profiling, trends
-from trendcast.operators.aggregates import group_means, rank_rows, top_k
+from trendcast.operators.aggregates import group_means, rank_rows, sort_bounded, top_k
 from trendcast.operators.cleaning import CleaningRules, clean
 from trendcast.operators.forest import ForestSettings
 from trendcast.plans import national
@@ -78,9 +78,9 @@ def forecast_tables(raw: DataFrame, horizon: tuple[int, int] = HORIZON, history:
     metrics = (national.metrics_row(line, "linear", 1)
                .unionByName(forest_metrics)
                .unionByName(national.metrics_row(poly, "poly2", 2)))
-    forest_sorted = forest_fc.orderBy("year")
+    forest_sorted = sort_bounded(forest_fc, "year")
     return {
-        "series": series.select("year", "death_rate").orderBy("year"),
+        "series": sort_bounded(series.select("year", "death_rate"), "year"),
         "forecast_linear": linear_fc,
         "forecast_forest": forest_sorted,
         "forecast_poly": poly_fc,

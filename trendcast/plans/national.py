@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendcast.functions.polynomial import window_center_scale
 from trendcast.operators import trends
+from trendcast.operators.aggregates import sort_bounded
 from trendcast.operators.forest import ForestSettings, fit_forest, forest_scores
 from trendcast.sources.checkpoints import materialize
 from trendcast.plans.common import (
@@ -65,7 +66,7 @@ def forecast_rows(fit: DataFrame, degree: int, horizon: tuple[int, int], z: floa
     c, s = window_center_scale(*window)
     years = trends.expand_years(fit, horizon[0], horizon[1])
     banded = trends.banded_predictions(years, degree, c, s, z)
-    return banded.select("year", "pred", "lower", "upper").orderBy("year")
+    return sort_bounded(banded.select("year", "pred", "lower", "upper"), "year")
 
 
 def _series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def forest_results(series: DataFrame, horizon: tuple[int, int] = HORIZON, z: flo
 
 def forest_forecast(spark: SparkSession, data_dir: str, horizon: tuple[int, int] = HORIZON) -> DataFrame:
     """Random-forest forecast of the yearly means with a band."""
-    return forest_results(_series(spark, data_dir), horizon)[1].orderBy("year")
+    return sort_bounded(forest_results(_series(spark, data_dir), horizon)[1], "year")
 
 
 def forest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +176,13 @@ def backtest(series: DataFrame, degree: int, train: tuple[int, int] = BACKTEST_T
     in_train = F.col("year").between(*train)
     rows = trends.polynomial_rows(series, [], "year", "death_rate", degree, c, s, train=in_train)
     tested = rows.where(F.col("year").between(*test))
-    return tested.select(
+    out = tested.select(
         "year",
         F.col("death_rate").alias("observed"),
         F.col("_fitted").alias("pred"),
         (F.col("_fitted") - F.col("death_rate")).alias("error"),
-    ).orderBy("year")
+    )
+    return sort_bounded(out, "year")
 
 
 def linear_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import parse_period
 from trendcast.operators import quality, revisions
+from trendcast.operators.aggregates import sort_bounded
 from trendcast.plans.common import HISTORY, TYPED_LINES_CTE, observations, scratch_dir
 from trendcast.sources.current_table import upsert_current
 from trendcast.sources.ingest import ingest_releases
@@ -28,9 +29,8 @@ def current_yearly_mean(spark: SparkSession, data_dir: str, history: tuple[int,
     """National yearly mean over current values, each cell counted once."""
     current = revisions.current_values(observations(spark, data_dir))
     kept = current.where(F.col("year").between(*history) & F.col("value").isNotNull())
-    return kept.groupBy("year").agg(
-        F.avg("value").alias("death_rate"), F.count(F.lit(1)).alias("n_cells")
-    ).orderBy("year")
+    out = kept.groupBy("year").agg(F.avg("value").alias("death_rate"), F.count(F.lit(1)).alias("n_cells"))
+    return sort_bounded(out, "year")
 
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:

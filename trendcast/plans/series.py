@@ -19,7 +19,7 @@ from trendcast.plans.common import (
 
 def yearly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rate per data year over all clean rows, by year."""
-    return national_series(clean_rows(spark, data_dir)).select("year", "death_rate").orderBy("year")
+    return agg.sort_bounded(national_series(clean_rows(spark, data_dir)).select("year", "death_rate"), "year")
 
 
 def _keyed_yearly(spark: SparkSession, data_dir: str, key: str, drop_null: bool) -> DataFrame:
@@ -60,7 +60,7 @@ def location_series(spark: SparkSession, data_dir: str, location_abbr: str | Non
         rows = rows.where(F.lit(False))
     else:
         rows = rows.where(F.col("location_abbr") == F.lit(location_abbr))
-    return agg.period_means(rows, "year", "data_value").select("year", "rate").orderBy("year")
+    return agg.sort_bounded(agg.period_means(rows, "year", "data_value").select("year", "rate"), "year")
 
 
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
