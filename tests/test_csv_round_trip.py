@@ -47,3 +47,15 @@ def test_inference_without_schema(spark):
     df = read_csv(spark, folder)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     assert types == {"year": "int", "data_value": "string", "n": "int"}
+
+
+def test_header_names_in_snake_case():
+    from trendcast.sources.observations import snake_case
+
+    cases = {
+        "Year": "year", "LocationAbbr": "location_abbr", "Data_Value": "data_value",
+        "Data_Value_Footnote_Symbol": "data_value_footnote_symbol", "StratificationCategory1": "stratification_category1",
+        "Stratification1": "stratification1", "TopicID": "topic_id", "LocationID": "location_id",
+        "Y_lat": "y_lat", "X_lon": "x_lon", "location_abbr": "location_abbr", " Note ": "note",
+    }
+    assert {k: snake_case(k) for k in cases} == cases
