@@ -34,7 +34,9 @@ SHINGLE = 5
 SIMILARITY = 80
 SPARE = 8
 LOWEST_BAND = 128
-STAR_TURNS = 3
+STAR_TURNS = 2
+#: 64-bit words of a set's parity bits.
+PARITY_WORDS = 16
 _SEEN = 1 << 20
 
 
@@ -125,6 +127,27 @@ def _sign(size: int, similarity: int):
     return run
 
 
+def _outline(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for owner, values, sizes, node in _sets(batch.column("text"), size):
+                parity = np.zeros((len(sizes), PARITY_WORDS), np.uint64)
+                bit = mix(values) % np.uint64(64 * PARITY_WORDS)
+                np.bitwise_xor.at(parity, (owner, (bit // np.uint64(64)).astype(np.int64)), np.uint64(1) << bit % np.uint64(64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node.view(np.int64)), pa.array(sizes.astype(np.int64)),
+                     pa.FixedSizeListArray.from_arrays(pa.array(parity.view(np.int64).ravel()), PARITY_WORDS).cast(pa.list_(pa.int64()))],
+                    ["node", "size", "parity"])
+    return run
+
+
+def _plausible(similarity: int) -> str:
+    """Condition on size and parity columns ``_a`` and ``_b`` that every similar pair of sets meets."""
+    differing = " + ".join(f"bit_count(parity_a[{i}] ^ parity_b[{i}])" for i in range(PARITY_WORDS))
+    return (f"100 * least(size_a, size_b) >= {similarity} * greatest(size_a, size_b) "
+            f"and {100 + similarity} * ({differing}) <= {100 - similarity} * (size_a + size_b)")
+
+
 def _similar(size: int, similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,28 +182,32 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, size: int,
                 .select("a", "b", "text_a", "text_b"))
         return materialize(both.mapInArrow(_similar(size, similarity), "a long, b long"))
 
+    def side(name: str) -> DataFrame:
+        return outlines.toDF(name, f"size_{name}", f"parity_{name}")
+
     hubs = members.groupBy("signature").agg(F.min("node").alias("hub"))
     tried = materialize(members.join(hubs, "signature").groupBy("node").agg(F.min("hub").alias("hub"))
-                        .filter("hub < node").toDF("a", "b"))
+                        .filter("hub < node").toDF("b", "a").select("a", "b"))
     links = verified(tried)
+    outlines = written(texts.select("text").mapInArrow(_outline(size), "node long, size long, parity array<long>"))
     for turn in range(1, STAR_TURNS + 1):
         labels = components(links).toDF("node", "label")
         placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        open_ones = (placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                                     F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("hub"),
-                                                     F.min_by("label", F.xxhash64("node", F.lit(turn))).alias("home"))
-                     .filter("low <> high"))
-        rest = materialize(placed.join(open_ones.select("signature", "hub", "home"), "signature"))
+        pick = F.xxhash64("node", F.lit(turn))
+        several = (placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                                   F.min_by(F.struct("node", "label"), pick).alias("hub"))
+                   .filter("low <> high").select("signature", "hub"))
+        rest = materialize(placed.join(several, "signature"))
         if rest.isEmpty():
-            return links
+            break
         if turn < STAR_TURNS:
-            pairs = rest.filter("label <> home").select("node", "hub")
+            pairs = (rest.filter("label <> hub.label").select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+                     .distinct().join(side("a"), "a").join(side("b"), "b").filter(_plausible(similarity)))
         else:
-            other = rest.select("signature", F.col("node").alias("hub"), F.col("label").alias("other"))
-            pairs = (rest.select("signature", "node", "label").join(other, "signature")
-                     .filter("label <> other and node > hub").select("node", "hub"))
-        pairs = pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti"))
+            sides = [rest.select("signature", F.col("node").alias(x), F.col("label").alias(f"label_{x}")).join(side(x), x) for x in "ab"]
+            pairs = sides[0].join(sides[1], (sides[0].signature == sides[1].signature) & F.expr(
+                f"a < b and label_a <> label_b and {_plausible(similarity)}"))
+        pairs = materialize(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
         links, tried = links.union(verified(pairs)), tried.union(pairs)
     return links
 
