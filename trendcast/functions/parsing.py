@@ -26,6 +26,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_time(c: Column | str) -> Column:
+    """The UTC wall-clock time of a timestamp, in any session time zone and when clocks go back."""
+    seconds = (F.unix_micros(_col(c).cast("timestamp")) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def parse_number(c: Column | str) -> Column:
     """Text read as a decimal number (double); NULL when it is not one.
 

@@ -19,6 +19,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendcast.operators.trends import r_squared
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -77,10 +79,11 @@ def forest_scores(model: RandomForestRegressionModel, series: DataFrame, horizon
     n = F.count(F.when(t, F.lit(1))).over(every)
     sse = F.sum(F.when(t, resid * resid)).over(every)
     sst = F.var_pop(F.when(t, F.col("_y"))).over(every) * n
-    scored = scored.withColumns({"_n": n, "_sse": sse, "_sst": sst})
+    largest = F.max(F.when(t, F.abs(F.col("_y")))).over(every)
+    scored = scored.withColumns({"_n": n, "_sse": sse, "_sst": sst, "_largest": largest})
     scored = scored.withColumns(
         {"_rmse": F.sqrt(F.col("_sse") / F.col("_n")),
-         "_r2": F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst"))}
+         "_r2": r_squared(F.col("_sse"), F.col("_sst"), F.col("_n"), F.col("_largest"))}
     )
     # Every training row carries the same window values; one global
     # aggregate turns them into the single metrics row.

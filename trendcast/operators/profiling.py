@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendcast.functions.parsing import is_missing
+from trendcast.functions.parsing import is_missing, utc_time
 
 _NUMERIC = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)
 
@@ -31,8 +31,7 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
 def as_text(c: Column, data_type: T.DataType) -> Column:
     """A value in its standard SQL text form; timestamps shown in UTC."""
     if isinstance(data_type, T.TimestampType):
-        wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
-        return wall.cast("string")
+        return utc_time(c).cast("string")
     return c.cast("string")
 
 

@@ -49,10 +49,10 @@ def latest_struct() -> "F.Column":
     )
 
 
-def current_values(df: DataFrame) -> DataFrame:
-    """One row per cell holding its latest reported value and line count."""
+def current_values(df: DataFrame, per_release: bool = False) -> DataFrame:
+    """One row per cell (and release) holding its latest reported value and line count."""
     cells = with_cells(df)
-    agg = cells.groupBy(*CELL).agg(
+    agg = cells.groupBy(*CELL, *([F.col("release_id").alias("_release")] if per_release else [])).agg(
         F.max(latest_struct()).alias("_latest"), F.count(F.lit(1)).alias("n_lines")
     )
     return agg.select(

@@ -120,6 +120,15 @@ def polynomial_rows(series: DataFrame, keys: Sequence[str], period: str, y: str,
     return df.drop(*[f"_S{k}" for k in range(2 * big + 1)], *[f"_T{k}" for k in range(big + 1)])
 
 
+def r_squared(sse: Column, sst: Column, n: Column, largest: Column) -> Column:
+    """``1 - sse / sst``, or NULL for a constant series.
+
+    A series counts as constant when its spread is within rounding error of
+    its size, ``largest`` being its greatest absolute value.
+    """
+    return F.when(sst > n * F.pow(F.lit(1e-10) * largest, F.lit(2)), F.lit(1.0) - sse / sst)
+
+
 def fit_summary(rows: DataFrame, keys: Sequence[str], y: str, max_degree: int,
                 n_rows: str | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per group from :func:`polynomial_rows` output.
@@ -127,7 +136,7 @@ def fit_summary(rows: DataFrame, keys: Sequence[str], y: str, max_degree: int,
     Gives the centred coefficients, ``n_periods`` (training periods),
     ``n_rows`` (raw rows behind them, when ``n_rows`` names a count column),
     ``sse``, ``rmse = sqrt(sse / n)`` and ``r2 = 1 - sse / sst`` with NULL r2
-    when ``sst`` is 0. ``carry`` names per-group columns to keep.
+    for a constant series. ``carry`` names per-group columns to keep.
     """
     names = coefficient_names(max_degree)
     t = F.col("_train")
@@ -138,14 +147,15 @@ def fit_summary(rows: DataFrame, keys: Sequence[str], y: str, max_degree: int,
         F.count(F.when(t, F.lit(1))).alias("n_periods"),
         F.sum(F.when(t, resid * resid)).alias("sse"),
         (F.var_pop(F.when(t, F.col(y))) * F.count(F.when(t, F.lit(1)))).alias("sst"),
+        F.max(F.when(t, F.abs(F.col(y)))).alias("_largest"),
     ]
     if n_rows is not None:
         aggs.append(F.sum(F.when(t, F.col(n_rows))).cast("bigint").alias("n_rows"))
     out = rows.groupBy(*keys).agg(*aggs)
     fitted = F.col(names[0]).isNotNull()
     rmse = F.when(fitted, F.sqrt(F.col("sse") / F.col("n_periods")))
-    r2 = F.when(fitted & (F.col("sst") > 0), F.lit(1.0) - F.col("sse") / F.col("sst"))
-    return out.withColumns({"rmse": rmse, "r2": r2})
+    r2 = F.when(fitted, r_squared(F.col("sse"), F.col("sst"), F.col("n_periods"), F.col("_largest")))
+    return out.withColumns({"rmse": rmse, "r2": r2}).drop("_largest")
 
 
 def raw_coefficient_array(max_degree: int, center: Column | float, scale: Column | float,

@@ -7,7 +7,7 @@ forecast the horizon with bands, forecast every state at the target year, and
 write all tables plus the evaluation summary.
 
 The small per-(state, year) table is checkpointed to the session's
-checkpoint folder when one is set, so every later step reads it instead of
+checkpoint folder, so every later step reads it instead of
 rescanning the input, and a lost executor never forces a rescan either.
 
 Run from the command line::
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendcast.operators import profiling, trends
-from trendcast.operators.aggregates import group_means, rank_rows, sort_bounded, top_k
+from trendcast.operators.aggregates import rank_rows, sort_bounded, top_k
 from trendcast.operators.cleaning import CleaningRules, clean
 from trendcast.operators.forest import ForestSettings
 from trendcast.plans import national
@@ -92,7 +92,7 @@ def forecast_tables(raw: DataFrame, horizon: tuple[int, int] = HORIZON, history:
 
 def run_forecast_job(spark: SparkSession, data_path: str, out_dir: str, start: int = HORIZON[0],
                      end: int = HORIZON[1], fmt: str = "csv", z: float = Z,
-                     target: int = TARGET_YEAR) -> DataFrame:
+                     target: int = TARGET_YEAR, history: tuple[int, int] = HISTORY) -> DataFrame:
     """Run the forecast job on raw lines at ``data_path``; return the evaluation summary.
 
     The forest is fitted once, so the written forecasts and the returned
@@ -100,7 +100,7 @@ def run_forecast_job(spark: SparkSession, data_path: str, out_dir: str, start: i
     """
     check_horizon(start, end)
     raw = read_observations(spark, data_path, fmt)
-    tables = forecast_tables(raw, (start, end), HISTORY, z, target)
+    tables = forecast_tables(raw, (start, end), history, z, target)
     write_tables({k: v for k, v in tables.items() if k != "metrics"}, out_dir)
     metrics_path = write_metrics(tables["metrics"], os.path.join(out_dir, "metrics"))
     return read_metrics(spark, metrics_path)
@@ -130,18 +130,29 @@ def metrics_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return read_metrics(spark, write_metrics(tables["metrics"], os.path.join(out, "metrics")))
 
 
-def explore_tables(spark: SparkSession, raw: DataFrame, k: int = TOP_K, n: int = 5) -> dict[str, DataFrame]:
-    """Profiles of the raw and clean table, and the three ranked sections."""
-    cleaned = clean(raw)
-    series = cleaned.groupBy("year").agg(F.avg("data_value").alias("avg_rate"))
+def explore_tables(spark: SparkSession, raw: DataFrame, k: int = TOP_K, n: int = 5,
+                   history: tuple[int, int] = HISTORY) -> dict[str, DataFrame]:
+    """Profiles of the raw and clean table, and the three ranked sections.
+
+    The sections share one aggregate per year, state and sex group, so they
+    scan the input once.
+    """
+    cleaned = clean(raw, CleaningRules(history_start=history[0], history_end=history[1]))
+    base = materialize(cleaned.groupBy("year", "location_abbr", "stratification1").agg(
+        F.sum("data_value").alias("_sum"), F.count(F.lit(1)).alias("_n")))
+
+    def means(key: str) -> DataFrame:
+        return base.groupBy(key).agg((F.sum("_sum") / F.sum("_n")).alias("avg_rate"))
+
+    series = means("year")
     yearly = series.select(
         F.lit("yearly").alias("section"),
         F.col("year").cast("string").alias("group_value"),
         "avg_rate",
         F.row_number().over(Window.orderBy("year")).cast("int").alias("rank"),
     )
-    locations = top_k(group_means(cleaned, ["location_abbr"], "data_value"), "avg_rate", ["location_abbr"], k)
-    strata = rank_rows(group_means(cleaned, ["stratification1"], "data_value"), "avg_rate", ["stratification1"])
+    locations = top_k(means("location_abbr"), "avg_rate", ["location_abbr"], k)
+    strata = rank_rows(means("stratification1"), "avg_rate", ["stratification1"])
     sections = (
         yearly.unionByName(
             locations.select(F.lit("location").alias("section"), F.col("location_abbr").alias("group_value"),
@@ -180,18 +191,25 @@ def main(argv: list[str] | None = None) -> None:
     fc.add_argument("--out_dir", default="outputs", help="folder for the written tables")
     fc.add_argument("--start", type=int, default=HORIZON[0], help="first forecast year (inclusive)")
     fc.add_argument("--end", type=int, default=HORIZON[1], help="last forecast year (inclusive)")
-    fc.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    fc.add_argument("--target", type=int, default=TARGET_YEAR, help="year of the per-state forecasts")
     ex = sub.add_parser("explore", help="profile, clean and rank")
     ex.add_argument("--data_path", required=True)
     ex.add_argument("--out_dir", default="eda")
-    ex.add_argument("--format", default="csv", choices=["csv", "parquet"])
+    for job in (fc, ex):
+        job.add_argument("--format", default="csv", choices=["csv", "parquet"])
+        job.add_argument("--history_start", type=int, default=HISTORY[0], help="first year of data to use (inclusive)")
+        job.add_argument("--history_end", type=int, default=HISTORY[1], help="last year of data to use (inclusive)")
     args = parser.parse_args(argv)
+    history = (args.history_start, args.history_end)
     spark = SparkSession.builder.appName(f"trendcast-{args.job}").getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(args.out_dir, "_checkpoints"))
     if args.job == "forecast":
-        run_forecast_job(spark, args.data_path, args.out_dir, args.start, args.end, args.format).show(truncate=False)
+        run_forecast_job(spark, args.data_path, args.out_dir, args.start, args.end, args.format,
+                         target=args.target, history=history).show(truncate=False)
     else:
         raw = read_observations(spark, args.data_path, args.format)
-        tables = explore_tables(spark, raw)
+        tables = explore_tables(spark, raw, history=history)
         write_tables(tables, args.out_dir)
         tables["sections"].show(50, truncate=False)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendcast.functions.parsing import parse_period
+from trendcast.functions.parsing import parse_period, utc_time
 from trendcast.operators import quality, revisions
 from trendcast.operators.aggregates import sort_bounded
 from trendcast.plans.common import HISTORY, TYPED_LINES_CTE, observations, scratch_dir
@@ -56,8 +56,7 @@ def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     in UTC, whatever the session's time zone.
     """
     lines = observations(spark, data_dir)
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("published_at").cast("timestamp_ntz"))
-    lag = (F.year(utc) - parse_period(F.col("year"))).cast("int")
+    lag = (F.year(utc_time("published_at")) - parse_period(F.col("year"))).cast("int")
     return lines.groupBy("release_id", lag.alias("lag")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 

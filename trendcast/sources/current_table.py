@@ -1,16 +1,10 @@
 """A current-value table keyed by cell, updated by upserts of release lines.
 
-Each upsert merges the lines of releases not merged before into the table:
-per cell the latest line wins (ties at one time go to the greatest value
-text, NULL lowest) and line counts add up. The merge is associative, so
-releases can arrive in any order and grouping.
-
-Every upsert writes a new version folder and then records the releases it
-merged, with the version number, in a ledger; readers take the latest version
-named in the ledger. A stop before the ledger entry leaves the previous
-version current, and the rerun writes the same version again. Releases
-already in the ledger are skipped, so re-running with the same lines changes
-nothing.
+The table keeps one row per release and cell: the cell's latest line in that
+release and its number of lines. Readers merge these rows: per cell the latest
+line wins (ties at one time go to the greatest value text, NULL lowest) and
+line counts add up. So releases can arrive in any order, and an upsert writes
+only the releases that are new or changed (see ``release_ledger``).
 """
 
 from __future__ import annotations
@@ -19,12 +13,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from trendcast.operators.revisions import current_values, merge_current
 from trendcast.sources.checkpoints import materialize
+from trendcast.sources.release_ledger import (
+    ENTRY,
+    changed_releases,
+    latest_loads,
+    next_load,
+    read_or_empty,
+    release_contents,
+)
 
-LEDGER_SCHEMA = "version bigint, release_id bigint"
 CURRENT_SCHEMA = (
     "location_id bigint, year int, topic_id string, stratification1 string, stratification2 string, "
     "data_value_type string, data_value string, value double, release_id bigint, published_at timestamp, "
@@ -32,43 +32,30 @@ CURRENT_SCHEMA = (
 )
 
 
-def _ledger(spark: SparkSession, table_dir: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(os.path.join(table_dir, "merged"))
-    except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-def _latest_version(spark: SparkSession, table_dir: str) -> int:
-    top = _ledger(spark, table_dir).agg(F.max("version")).first()[0]
-    return int(top) if top is not None else 0
-
-
-def _version_path(table_dir: str, version: int) -> str:
-    return os.path.join(table_dir, "current", f"version={version}")
+def _entries(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_or_empty(spark, os.path.join(table_dir, "merged"), ENTRY)
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The latest committed version of the current-value table."""
-    version = _latest_version(spark, table_dir)
-    if version == 0:
-        return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(_version_path(table_dir, version))
+    """One row per cell with its latest value over all loaded releases."""
+    loads = latest_loads(_entries(spark, table_dir)).select("release_id", "load")
+    rows = read_or_empty(spark, os.path.join(table_dir, "cells"), f"{CURRENT_SCHEMA}, load string")
+    rows = rows.join(loads, ["release_id", "load"], "left_semi").drop("load")
+    return merge_current(rows, spark.createDataFrame([], CURRENT_SCHEMA))
 
 
 def upsert_current(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
-    """Merge the lines of releases not yet merged; return the table after the upsert."""
-    merged_releases = _ledger(spark, table_dir).select("release_id")
-    new_lines = lines.join(merged_releases, "release_id", "left_anti")
-    # The set of new releases (one row per release) is checkpointed, so the
-    # emptiness test and the ledger entry do not each rescan the lines.
-    releases = materialize(new_lines.select("release_id").distinct())
-    if releases.isEmpty():
-        return read_current_table(spark, table_dir)
-    version = _latest_version(spark, table_dir) + 1
-    base = read_current_table(spark, table_dir)
-    table = merge_current(base, current_values(new_lines))
-    table.write.mode("overwrite").parquet(_version_path(table_dir, version))
-    releases.withColumn("version", F.lit(version).cast("bigint")).select("version", "release_id") \
-        .write.mode("append").parquet(os.path.join(table_dir, "merged"))
+    """Store the releases of ``lines`` that are new or changed; return the table after the upsert.
+
+    ``lines`` must hold all lines of each release in it.
+    """
+    entries = _entries(spark, table_dir)
+    pending = materialize(changed_releases(release_contents(lines), latest_loads(entries)))
+    if not pending.isEmpty():
+        number, load = next_load(entries)
+        new_lines = lines.join(pending.select("release_id"), "release_id", "left_semi")
+        (current_values(new_lines, per_release=True).withColumn("load", F.lit(load)).hint("rebalance", "release_id")
+         .write.mode("append").partitionBy("release_id").parquet(os.path.join(table_dir, "cells")))
+        (pending.select("release_id", "n_lines", "content", F.lit(number).cast("bigint").alias("load_number"), F.lit(load).alias("load"))
+         .coalesce(1).write.mode("append").parquet(os.path.join(table_dir, "merged")))
     return read_current_table(spark, table_dir)

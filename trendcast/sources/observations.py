@@ -106,18 +106,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              infer: bool = True) -> DataFrame:
     """Read header CSV files.
 
-    With a schema, columns are typed as given. Without one, types are
+    With a schema, columns are typed as given, and a file whose header names
+    them in another order is an error. A file with line breaks inside quotes
+    cannot be split, so each file is one task: write many files (see
+    ``write_csv``), or convert large ones to Parquet once. Without one, types are
     inferred from the values (one malformed value makes its column text), or
     every column is read as text when ``infer`` is off.
     """
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write header CSV files into a folder, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write header CSV files of bounded size into a folder, replacing what was there."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
