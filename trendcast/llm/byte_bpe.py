@@ -26,6 +26,7 @@ from trendcast.llm.rows import with_text_columns
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 _CACHE = 300_000
+_NO_RANK = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -46,8 +47,8 @@ class PrefixEncoder:
         """The encoding by its definition: join the neighbours of lowest rank until none can be joined."""
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks)), i) for i in range(len(parts) - 1))
-            if rank == len(self.ranks):
+            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], _NO_RANK), i) for i in range(len(parts) - 1))
+            if rank == _NO_RANK:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts

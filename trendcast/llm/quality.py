@@ -25,7 +25,8 @@ THRESHOLD = 0.5
 MIN_WORDS = 20
 MAX_REPEATED = 30
 REPEAT_WINDOW = 8
-EPOCHS = 150
+EPOCHS = 200
+STEP = 20.0
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BLANKS = " \t\n\v\f\r"
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -78,17 +79,18 @@ def fit_quality(texts: list[str], labels: np.ndarray) -> QualityModel:
             values.append(count / lengths[cell // (2 * BINS)])
         first += n
     row, column, value = map(np.concatenate, (rows, columns, values))
-    weights, squares = np.zeros(2 * BINS), np.full(2 * BINS, 1e-8)
+    weights, squares = np.zeros(2 * BINS), 0.0
     share = np.where(labels == 1, 0.5 / labels[fitted].sum(), 0.5 / (1 - labels[fitted]).sum()) * fitted
-    for _ in range(EPOCHS):  # AdaGrad over the whole sample; both classes weigh the same
+    for _ in range(EPOCHS):  # gradient steps over the whole sample; both classes weigh the same
         chance = sigmoid(np.bincount(row, weights[column] * value, len(texts)))
         slope = np.bincount(column, ((chance - labels) * share)[row] * value, 2 * BINS)
-        squares += slope ** 2
-        weights -= 0.5 * slope / np.sqrt(squares)
+        squares += slope @ slope  # one step size for all bins, so that rare bins stay small
+        weights -= STEP * slope / np.sqrt(squares + 1e-12)
     margin = np.bincount(row, weights[column] * value, len(texts))
     rest = ~fitted if len(set(labels[~fitted])) == 2 else fitted
-    scale, shift = fit_logistic(margin[rest, None], labels[rest])
-    return QualityModel(weights.astype(np.float32), float(scale), float(shift))
+    spread = margin[rest].std() + 1e-12  # the penalty on the scale must not depend on the margins' unit
+    scale, shift = fit_logistic(margin[rest, None] / spread, labels[rest])
+    return QualityModel(weights.astype(np.float32), float(scale / spread), float(shift))
 
 
 def _repeated_words(found: Words) -> np.ndarray:
