@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendcast.llm.words import Words, span_hashes, words
+from trendcast.sources.checkpoints import written
 
 WINDOW = 35
 ANCHOR = 12
@@ -151,10 +152,11 @@ def cut_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colum
     counted = paths.groupBy("anchor", "path").agg(F.count("*").alias("n"), F.min("id_key").alias("witness"))
     anchors = (counted.groupBy("anchor").agg(F.sum("n").alias("total"), F.min("n").alias("least")).filter("total > 1"))
     states = counted.join(anchors, "anchor").select("anchor", "path", "n", "least", "witness")
-    marks = paths.join(states, ["anchor", "path"])
+    marks = written(paths.join(states, ["anchor", "path"])
+                    .select("id_key", "text_key", "start", "stop", "n", "least", "witness"))
     branching = _spans(marks.filter("n = 1 or (least = 1 and id_key = witness)"))
-    windows = (texts.join(branching, _same_text()).select("text", "id_key", "text_key", "spans")
-               .mapInArrow(_windows(size), f"anchor long, window long, {place}"))
+    windows = written(texts.join(branching, _same_text()).select("text", "id_key", "text_key", "spans")
+                      .mapInArrow(_windows(size), f"anchor long, window long, {place}"))
     twice = windows.groupBy("anchor", "window").agg(F.count("*").alias("n")).filter("n > 1").select("anchor", "window")
     found = windows.join(twice, ["anchor", "window"], "left_semi").select("id_key", "text_key", "start", F.col("start").alias("stop"))
     spans = _spans(marks.filter("n > 1").select("id_key", "text_key", "start", "stop").union(found))
