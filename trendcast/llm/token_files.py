@@ -11,13 +11,13 @@ stream, so a reader can start in the middle.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,7 +32,7 @@ SCALE_BITS = 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
 _CACHE = 300_000
-_WORD = regex.compile(r"[^\x20\x09-\x0D]+")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOW = np.uint64(0xFFFFFFFF)
 BLOCKS = ("part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, payload binary, "
           "checkpoints binary, crc32 long")
@@ -117,10 +117,10 @@ class _Words(dict):
     def tokens(self, texts: list[str]) -> list[bytes]:
         """Ids of each text with the end id, as little-endian 32-bit integers."""
         split = [_WORD.findall(text) for text in texts]
-        new = list({w for found in split for w in found if w not in self})
+        new = list(set().union(*split) - self.keys())
         if len(self) + len(new) > _CACHE:
             self.clear()
-            new = list({w for found in split for w in found})
+            new = list(set().union(*split))
         for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self[word] = np.array(coded.ids, "<u4").tobytes()
         end = np.array([END], "<u4").tobytes()
