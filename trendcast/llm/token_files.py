@@ -15,6 +15,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,10 @@ END = 1
 _CACHE = 300_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _LOW = np.uint64(0xFFFFFFFF)
-BLOCKS = ("part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, payload binary, "
-          "checkpoints binary, crc32 long")
+#: Texts tokenized at a time.
+_TEXTS = 256
+PLAIN_BLOCKS = "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, payload binary"
+BLOCKS = f"{PLAIN_BLOCKS}, checkpoints binary, crc32 long"
 
 
 @dataclass(frozen=True)
@@ -112,6 +116,7 @@ class _Words(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
 
     def tokens(self, texts: list[str]) -> list[bytes]:
@@ -121,70 +126,101 @@ class _Words(dict):
         if len(self) + len(new) > _CACHE:
             self.clear()
             new = list(set().union(*split))
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, "<u4").tobytes()
+        coded = [word.ids for word in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        ids, at = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), 0
+        for word, found in zip(new, coded):
+            self[word] = ids[at:at + 4 * len(found)]
+            at += 4 * len(found)
         end = np.array([END], "<u4").tobytes()
         return [b"".join(map(self.__getitem__, found)) + end for found in split]
 
 
-def _tokenized(definition: str, batches: Iterator[pa.RecordBatch], size: int = 256):
-    known = _Words(definition)
-    for batch in batches:
-        for i in range(0, batch.num_rows, size):
-            part = batch.slice(i, size)
-            yield part, known.tokens([t or "" for t in part.column("text").to_pylist()])
+@lru_cache(maxsize=1)
+def _known_words(definition: str) -> _Words:
+    """The words that this Python worker has met, kept from task to task."""
+    return _Words(definition)
 
 
-def token_counts(docs: DataFrame, definition: str, size: int) -> np.ndarray:
-    """How often each token id occurs in all texts: one number per id of the vocabulary."""
+def _plain_blocks(definition: str):
+    """Tokenize sorted documents into blocks whose payload is the plain ids."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _known_words(definition)
+        first, held, ids, texts, part = 0, 0, [], [], 0
+        for batch in batches:
+            part = batch.column("part")[0].as_py() if batch.num_rows else part
+            for at in range(0, batch.num_rows, _TEXTS):
+                rows = batch.slice(at, _TEXTS)
+                coded = known.tokens([text or "" for text in rows.column("text").to_pylist()])
+                for doc_id, text in zip(rows.column("doc_id").to_pylist(), coded):
+                    ids.append(doc_id)
+                    texts.append(text)
+                    held += len(text) // 4
+                    if held >= BLOCK_TOKENS:
+                        yield _block(part, first, ids, texts)
+                        first, held, ids, texts = first + held, 0, [], []
+        if ids:
+            yield _block(part, first, ids, texts)
+    return run
+
+
+def _block(part: int, first: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
+    tokens = [len(text) // 4 for text in texts]
+    row = [part, first, sum(tokens), ids, tokens, b"".join(texts)]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], _names(PLAIN_BLOCKS))
+
+
+def _names(columns: str) -> list[str]:
+    return [column.split()[0] for column in columns.split(", ")]
+
+
+def token_counts(blocks: DataFrame, size: int) -> np.ndarray:
+    """How often each token id occurs in all plain blocks: one number per id of the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
-        for _, texts in _tokenized(definition, batches):
-            counts += np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=size)
+        for batch in batches:
+            for payload in batch.column("payload"):
+                counts += np.bincount(np.frombuffer(payload.as_buffer(), "<u4"), minlength=size)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
 
     counts = np.zeros(size, np.int64)
-    for row in docs.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+    for row in blocks.select("payload").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
         counts[row.token] = row.n
     return counts
 
 
-def _block(part: int, first: int, ids: list, texts: list[bytes], table: Frequencies) -> pa.RecordBatch:
-    tokens = np.frombuffer(b"".join(texts), "<u4")
-    payload, checkpoints = encode_block(tokens.astype(np.int64), table)
-    row = [part, first, len(tokens), ids, [len(t) // 4 for t in texts], payload, checkpoints, zlib.crc32(payload)]
-    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64()]
-    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], [c.split()[0] for c in BLOCKS.split(", ")])
-
-
 def write_token_files(docs: DataFrame, path: str, definition: str) -> Frequencies:
     """Write the ids of all texts in ascending ``doc_id`` order (NULL first) as coded blocks under ``path``.
 
     ``definition`` is the tokenizer's JSON text. NULL and empty texts are just
     the end id. Repeated rows are written as often as they occur, ordered by
     text. Returns the shared frequency table, whose size is the vocabulary's.
+
+    The table needs the counts of all texts before the first block can be
+    coded, so plain blocks are written to the checkpoint folder in between and
+    each text is tokenized once.
     """
+    spark = docs.sparkSession
     size = Tokenizer.from_str(definition).get_vocab_size(with_added_tokens=True)
-    table = Frequencies.scaled(token_counts(docs, definition, size))
-    shared = docs.sparkSession.sparkContext.broadcast(table)
     tasks = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    between = f"{checkpoint_dir(spark)}/plain-tokens-{os.urandom(8).hex()}"
+    (tasks.withColumn("part", F.spark_partition_id()).mapInArrow(_plain_blocks(definition), PLAIN_BLOCKS)
+     .write.option("compression", "zstd").parquet(between))
+    plain = spark.read.schema(PLAIN_BLOCKS).parquet(between)
+    table = Frequencies.scaled(token_counts(plain, size))
+    shared = spark.sparkContext.broadcast(table)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, held, ids, texts, part = 0, 0, [], [], 0
-        for batch, coded in _tokenized(definition, batches):
-            part = batch.column("part")[0].as_py()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), coded):
-                ids.append(doc_id)
-                texts.append(text)
-                held += len(text) // 4
-                if held >= BLOCK_TOKENS:
-                    yield _block(part, first, ids, texts, shared.value)
-                    first, held, ids, texts = first + held, 0, [], []
-        if ids:
-            yield _block(part, first, ids, texts, shared.value)
-
-    tasks.withColumn("part", F.spark_partition_id()).mapInArrow(encode, BLOCKS).write.parquet(path)
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                ids = np.frombuffer(row.column("payload")[0].as_buffer(), "<u4")
+                payload, checkpoints = encode_block(ids.astype(np.int64), shared.value)
+                coded = [pa.array([payload], pa.binary()), pa.array([checkpoints], pa.binary()), pa.array([zlib.crc32(payload)], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*row.columns[:-1], *coded], _names(BLOCKS))
+
+    plain.mapInArrow(encode, BLOCKS).write.parquet(path)
     return table
 
 
