@@ -33,6 +33,13 @@ def test_broken_markup_never_raises(page):
     assert all(block.text for block in page_text.page_blocks(page))
 
 
+@pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<SVG />", "<svg><path d='M0'/>up</svg>"])
+@pytest.mark.parametrize("rest", ["", "<svg><text>logo</text></svg>"])
+def test_text_after_an_icon_stays(icon, rest):
+    page = f"<article><p>{icon}Rivers carry sand</p><p>and silt</p></article>{rest}"
+    assert [block.text for block in page_text.page_blocks(page)] == ["Rivers carry sand", "and silt"]
+
+
 def test_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_groups, "CHUNK", 60)  # several chunks, also for few vectors
     rng = np.random.default_rng(2)

@@ -93,7 +93,7 @@ def page_blocks(page: str) -> list[Block]:
                 if stack[i][0] == name:
                     del stack[i:]
                     break
-        elif name in _RAW:
+        elif name in _RAW and not (name == "svg" and found[3].endswith("/")):
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in _VOID and not found[3].endswith("/"):
