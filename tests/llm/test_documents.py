@@ -189,6 +189,18 @@ def test_line_dedup(spark, empty):
     assert line_dedup.drop_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_goes_from_short_pages_but_not_from_copies(spark):
+    header, article = "Home | About us | Contact | All rights reserved", [f"part {k} of an article that many sites print" for k in range(4)]
+    pages = [_row(i, f"{header}\nnote {i}", f"site{i}") for i in range(12)] + [_row(50, header, "site1")]
+    copies = [_row(100 + i, "\n".join(article) + "\n" * (i % 2), f"site{i}") for i in range(6)]
+    changed = [_row(200, "\n".join([header, *article[:3], "an ending of its own"]), "site9")]
+    rows = line_dedup.drop_boilerplate(spark.createDataFrame(pages + copies + changed, SCHEMA)).collect()
+    found = {r.row.doc_id: (r.text, r.n_removed) for r in rows}
+    assert all(found[i] == (f"note {i}", 1) for i in range(12)) and found[50] == ("", 1)
+    assert all(found[row[0]] == (row[1], 0) for row in copies)
+    assert found[200] == ("\n".join([*article[:3], "an ending of its own"]), 1)
+
+
 def _labelled(spark, column, odd_word):
     """Texts of random words, every fourth with words of one class; labels mark exactly those."""
     rng = random.Random(9)

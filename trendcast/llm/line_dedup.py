@@ -3,6 +3,9 @@
 A HyperLogLog sketch per line counts the sites it appears on; sketches merge
 in the aggregation, whatever the number of repetitions. Where the estimate is
 too close to the threshold to be trusted, the sites are counted exactly.
+
+A text that was copied as a whole also puts its lines on many sites. Such lines
+are told from boilerplate by where they stand: mostly in copies of whole texts.
 """
 
 from __future__ import annotations
@@ -18,9 +21,9 @@ MIN_SITES = 5
 #: Log2 of the sketch size; estimates are within 10 % or so (three standard errors).
 SKETCH_BITS = 10
 DOUBT = 0.25
-#: A document that would lose more than this share of its characters is a copy of others and stays as it is.
-MOST_REMOVED = 0.5
-_WORD = r"[^\x20\x09-\x0D]"
+#: A line belongs to a copied text, not to boilerplate, where at least this share of its places is in whole copies.
+COPIED = 0.5
+_BLANKS = " \t\n\v\f\r"
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -34,6 +37,15 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.filter(sure).select("line", "check").union(exact.select("line", "check"))
 
 
+def _cut_places(hits: DataFrame, min_sites: int) -> DataFrame:
+    """The rows of ``hits`` (body, site, line, check, ...) to cut: those neither in a whole copy nor of a copied text."""
+    copies = written(hits.select("body", "site").distinct().groupBy("body").agg(F.count("*").alias("sites"))
+                     .filter(F.col("sites") >= min_sites).select("body", F.lit(1).alias("copy")))
+    placed = hits.join(copies, "body", "left").withColumn("copy", F.coalesce("copy", F.lit(0)))
+    copied = written(placed.groupBy("line", "check").agg(F.avg("copy").alias("share")).filter(F.col("share") >= COPIED))
+    return placed.filter("copy = 0").join(copied, ["line", "check"], "left_anti")
+
+
 def _site(column: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
@@ -45,27 +57,28 @@ def drop_boilerplate(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Returns (row, text, n_removed): the input row, its new text and the count.
     Lines end at a line feed and are compared without blanks at their ends;
     lines without a word are never removed. A NULL site counts as a site of its
-    own. A text that consists mostly of such lines is left whole: it is a copy
-    of other documents, not a page with boilerplate. NULL stays NULL. Repeated
-    rows are treated alike and all stay.
+    own. A text that stands as a whole on ``min_sites`` sites or more is a copy
+    and is left whole; its lines also stay in changed copies, unless they are
+    found mostly elsewhere. Every other text loses all its boilerplate, however
+    little is left. NULL stays NULL. Repeated rows are treated alike and all
+    stay.
     """
     text = F.col(f"`{text_column}`").cast("string")
     keys = [F.xxhash64(f"`{id_column}`").alias("id_key"), F.xxhash64(text).alias("text_key")]
-    lines = (docs.select(*keys, _site(f"`{site_column}`").alias("site"), F.posexplode(F.split(text, "\n")).alias("at", "words"))
-             .filter(F.col("words").rlike(_WORD))
-             .withColumn("words", F.regexp_replace("words", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", ""))
-             .select("id_key", "text_key", "site", "at", F.xxhash64("words").alias("line"), F.hash("words").alias("check"),
-                     F.char_length("words").alias("length")))
+    # Whatever needs the whole text is computed before the lines are laid out, once a text.
+    words = F.transform(F.split(text, "\n"), lambda x: F.trim(x, F.lit(_BLANKS)))
+    whole = (docs.select(*keys, _site(f"`{site_column}`").alias("site"), words.alias("all"))
+             .withColumn("body", F.xxhash64(F.filter("all", lambda x: x != ""))))
+    lines = (whole.select("id_key", "text_key", "site", "body", F.posexplode("all").alias("at", "words")).filter("words <> ''")
+             .select("id_key", "text_key", "site", "body", "at", F.xxhash64("words").alias("line"), F.hash("words").alias("check")))
     found = written(boilerplate_lines(lines, min_sites))
-    cuts = written(lines.join(found, ["line", "check"], "left_semi").groupBy("id_key", "text_key")
-                   .agg(F.collect_set("at").alias("cut")))
+    hits = written(lines.join(found, ["line", "check"], "left_semi"))
+    cuts = written(_cut_places(hits, min_sites).groupBy("id_key", "text_key").agg(F.collect_set("at").alias("cut")))
     rows = docs.select(F.struct("*").alias("row"), *keys, text.alias("text"))
-    joined = (rows.join(cuts, ["id_key", "text_key"], "left")
-              .withColumn("kept", F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(cut, i)), '\n')"))
-              .withColumn("trims", F.col("cut").isNotNull()
-                          & (F.char_length("kept") >= (1 - MOST_REMOVED) * F.char_length("text"))))
-    return joined.select("row", F.when(F.col("trims"), F.col("kept")).otherwise(F.col("text")).alias("text"),
-                         F.when(F.col("trims"), F.size("cut")).otherwise(0).cast("long").alias("n_removed"))
+    kept = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(cut, i)), '\n')")
+    return rows.join(cuts, ["id_key", "text_key"], "left").select(
+        "row", F.when(F.col("cut").isNotNull(), kept).otherwise(F.col("text")).alias("text"),
+        F.when(F.col("cut").isNotNull(), F.size("cut")).otherwise(0).cast("long").alias("n_removed"))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
