@@ -40,6 +40,22 @@ def test_round_trip_keeps_awkward_values(spark):
                 assert a == b, (field.name, a, b)
 
 
+def test_files_without_line_breaks_are_shared_between_tasks(spark):
+    rows = [_line(year="2014", location_desc='Name, with "quotes" ' * 20, data_value=str(i), release_id=i) for i in range(2000)]
+    df = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    folder = tempfile.mkdtemp(prefix="csv-")
+    write_csv(df.coalesce(1), folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = read_csv(spark, folder, OBSERVATION_SCHEMA, line_breaks=False)
+        assert back.rdd.getNumPartitions() > 4
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+        assert read_csv(spark, folder, OBSERVATION_SCHEMA).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_inference_without_schema(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     with open(f"{folder}/part.csv", "w", encoding="utf-8") as f:

@@ -92,14 +92,15 @@ def forecast_tables(raw: DataFrame, horizon: tuple[int, int] = HORIZON, history:
 
 def run_forecast_job(spark: SparkSession, data_path: str, out_dir: str, start: int = HORIZON[0],
                      end: int = HORIZON[1], fmt: str = "csv", z: float = Z,
-                     target: int = TARGET_YEAR, history: tuple[int, int] = HISTORY) -> DataFrame:
+                     target: int = TARGET_YEAR, history: tuple[int, int] = HISTORY,
+                     line_breaks: bool = True) -> DataFrame:
     """Run the forecast job on raw lines at ``data_path``; return the evaluation summary.
 
     The forest is fitted once, so the written forecasts and the returned
     summary (read back from what was written) come from the same model.
     """
     check_horizon(start, end)
-    raw = read_observations(spark, data_path, fmt)
+    raw = read_observations(spark, data_path, fmt, line_breaks=line_breaks)
     tables = forecast_tables(raw, (start, end), history, z, target)
     write_tables({k: v for k, v in tables.items() if k != "metrics"}, out_dir)
     metrics_path = write_metrics(tables["metrics"], os.path.join(out_dir, "metrics"))
@@ -197,6 +198,8 @@ def main(argv: list[str] | None = None) -> None:
     ex.add_argument("--out_dir", default="eda")
     for job in (fc, ex):
         job.add_argument("--format", default="csv", choices=["csv", "parquet"])
+        job.add_argument("--no_line_breaks", action="store_true",
+                         help="the CSV files have no line breaks inside quotes, so several tasks may share a file")
         job.add_argument("--history_start", type=int, default=HISTORY[0], help="first year of data to use (inclusive)")
         job.add_argument("--history_end", type=int, default=HISTORY[1], help="last year of data to use (inclusive)")
     args = parser.parse_args(argv)
@@ -206,9 +209,9 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(os.path.join(args.out_dir, "_checkpoints"))
     if args.job == "forecast":
         run_forecast_job(spark, args.data_path, args.out_dir, args.start, args.end, args.format,
-                         target=args.target, history=history).show(truncate=False)
+                         target=args.target, history=history, line_breaks=not args.no_line_breaks).show(truncate=False)
     else:
-        raw = read_observations(spark, args.data_path, args.format)
+        raw = read_observations(spark, args.data_path, args.format, line_breaks=not args.no_line_breaks)
         tables = explore_tables(spark, raw, history=history)
         write_tables(tables, args.out_dir)
         tables["sections"].show(50, truncate=False)

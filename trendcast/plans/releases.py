@@ -73,7 +73,7 @@ def release_ingest(spark: SparkSession, data_dir: str, target_dir: str | None =
 # Reference SQL (DuckDB) for the queries above.
 _CELL = "location_id, _year, topic_id, stratification1, stratification2, data_value_type"
 
-_CELLS_CTE = f"""{TYPED_LINES_CTE},
+CURRENT_CTE = f"""{TYPED_LINES_CTE},
 cells AS (
   SELECT * FROM typed
   WHERE location_id IS NOT NULL AND _year IS NOT NULL AND topic_id IS NOT NULL
@@ -92,13 +92,13 @@ current AS (
   FROM ranked WHERE _last = 1
 )"""
 
-CURRENT_OBSERVATIONS_SQL = f"WITH {_CELLS_CTE} SELECT * FROM current"
+CURRENT_OBSERVATIONS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM current"
 
-CURRENT_YEARLY_MEAN_SQL = f"""WITH {_CELLS_CTE}
+CURRENT_YEARLY_MEAN_SQL = f"""WITH {CURRENT_CTE}
 SELECT year, avg(value) AS death_rate, count(*) AS n_cells FROM current
 WHERE year BETWEEN 2010 AND 2020 AND value IS NOT NULL GROUP BY year ORDER BY year"""
 
-REVISION_CHANGES_SQL = f"""WITH {_CELLS_CTE},
+REVISION_CHANGES_SQL = f"""WITH {CURRENT_CTE},
 counted AS (
   SELECT {_CELL}, count(DISTINCT data_value) + max(CASE WHEN data_value IS NULL THEN 1 ELSE 0 END) AS n_values
   FROM cells GROUP BY {_CELL}

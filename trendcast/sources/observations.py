@@ -84,8 +84,8 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, path: str, fmt: str = "parquet",
-                      schema: T.StructType | None = None) -> DataFrame:
-    """Read raw observation lines from Parquet or header CSV.
+                      schema: T.StructType | None = None, line_breaks: bool = True) -> DataFrame:
+    """Read raw observation lines from Parquet or header CSV (``line_breaks``: see :func:`read_csv`).
 
     CSV without a schema is read as text, columns named by the header in
     snake case: no inference scan is needed, and cleaning reads the period
@@ -97,23 +97,25 @@ def read_observations(spark: SparkSession, path: str, fmt: str = "parquet",
             reader = reader.schema(schema)
         return reader.parquet(path)
     if fmt == "csv":
-        df = read_csv(spark, path, schema, infer=False)
+        df = read_csv(spark, path, schema, infer=False, line_breaks=line_breaks)
         return df if schema is not None else normalize_columns(df)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             infer: bool = True) -> DataFrame:
+             infer: bool = True, line_breaks: bool = True) -> DataFrame:
     """Read header CSV files.
 
     With a schema, columns are typed as given, and a file whose header names
-    them in another order is an error. A file with line breaks inside quotes
-    cannot be split, so each file is one task: write many files (see
-    ``write_csv``), or convert large ones to Parquet once. Without one, types are
+    them in another order is an error. Without one, types are
     inferred from the values (one malformed value makes its column text), or
     every column is read as text when ``infer`` is off.
+
+    A file with line breaks inside quotes cannot be split, so each file is one
+    task. Turn ``line_breaks`` off for files without any: large ones are then
+    read by many tasks.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
