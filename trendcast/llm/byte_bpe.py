@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -126,6 +127,18 @@ def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     return lambda text: b"".join(map(pieces.__getitem__, split.findall(text)))
 
 
+#: The encoder that this Python worker used last, with the pieces it has met, kept from task to task.
+_last_used: dict[str, Callable[[str], bytes]] = {}
+
+
+def _kept_encoder(name: str, ranks: dict[bytes, int]) -> Callable[[str], bytes]:
+    """The worker's encoder for the ranks that ``name`` stands for."""
+    if name not in _last_used:
+        _last_used.clear()
+        _last_used[name] = text_encoder(ranks)
+    return _last_used[name]
+
+
 def _lists(encoded: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
     values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
@@ -139,10 +152,10 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_column: str
     The ranks, a table of bounded size, travel with the tasks. Repeated rows
     come back repeated; other columns are only carried.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def make():
-        encode = text_encoder(shared.value)
+        encode = _kept_encoder(name, shared.value)
         return lambda texts: [_lists([encode(t.as_py() or "") for t in texts])]
     return with_text_columns(docs, text_column, make, "ids array<int>", keep)
 

@@ -8,9 +8,14 @@ of at least ``similarity`` percent. Candidates come from PartEnum signatures:
   of size m differ in at most ``m * (1 - s) / s`` shingles, and each of those
   spoils one part, so similar sets share a signature. A set close to the next
   band's sizes is signed there too. In the lowest band each shingle is a part.
-* A set keeps only as many signatures, in hash order, as the bound asks for,
-  and ``SPARE`` more. The spare ones let it leave its most crowded buckets
-  (a passage that very many documents carry) without losing a link.
+* A set keeps only as many signatures as the bound asks for, in any order that is
+  the same for all sets, and ``SPARE`` more. Rare signatures come first, by a
+  table of counts over the whole corpus, so a passage that very many documents
+  carry forms a bucket only where documents have little else. The spare ones let
+  a set leave its most crowded buckets. Neither loses a link.
+
+PartEnum also enumerates subsets of the parts. With rare signatures first, single
+parts are selective enough, and each set has far fewer of them than subsets.
 
 Equal sets count as one node, so copies are never paired. A bucket is linked
 as a star first; only members of buckets that still hold several groups are
@@ -23,6 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +44,10 @@ LOWEST_BAND = 128
 STAR_TURNS = 2
 #: 64-bit words of a set's parity bits.
 PARITY_WORDS = 16
-_SEEN = 1 << 20
+_SEEN = 1 << 19
+#: Signatures are counted in this many bins, sent in pieces of ``_PIECE`` bins.
+BINS = 1 << 18
+_PIECE = 1 << 14
 
 
 def distinct_shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +74,9 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield owner, values, sizes, mix(node + sizes.astype(np.uint64))
 
 
-def signatures(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray,
-               similarity: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(set index, signature, slot) by band; slot holds the band and the number of spare signatures."""
-    need = sizes * (100 - similarity) // similarity + 1
+def _signatures(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray,
+                similarity: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(band, set index, signature): all signatures of the sets, one for each part that holds a shingle."""
     band = np.where(sizes < LOWEST_BAND, 0, np.log2(np.maximum(sizes, 1) / LOWEST_BAND).astype(int) + 1)
     reaches = 100 * sizes >= similarity * LOWEST_BAND * 2 ** band
     for tag in range(int(band.max(initial=0)) + 2):
@@ -83,8 +92,19 @@ def signatures(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray,
             np.add.at(content, cell, mix(what))
             full = np.unique(cell)
             who, what = np.flatnonzero(members)[full // parts], content[full] + (full % parts).astype(np.uint64)
-        signed = mix(what + np.uint64(tag * 0x9E3779B97F4A7C15 % 2 ** 64))
-        order = np.lexsort((signed, who))
+        yield tag, who, mix(what + np.uint64(tag * 0x9E3779B97F4A7C15 % 2 ** 64))
+
+
+def signatures(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray, similarity: int,
+               crowds: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(set index, signature, slot) by band; slot holds the band and the number of spare signatures.
+
+    Those whose bin is lowest in ``crowds`` are kept.
+    """
+    need = sizes * (100 - similarity) // similarity + 1
+    for tag, who, signed in _signatures(owner, values, sizes, similarity):
+        crowd = np.zeros(len(signed), np.uint8) if crowds is None else crowds[_bin(signed)]
+        order = np.lexsort((signed, crowd, who))
         who, signed = who[order], signed[order]
         rank = np.arange(len(who)) - np.searchsorted(who, who)
         kept = rank < need[who] + SPARE
@@ -93,20 +113,56 @@ def signatures(owner: np.ndarray, values: np.ndarray, sizes: np.ndarray,
         yield who, signed, (tag * 64 + np.maximum(spare, 0))[who]
 
 
-def _describe(size: int):
+def _bin(signed: np.ndarray) -> np.ndarray:
+    return (signed % np.uint64(BINS)).astype(np.int64)
+
+
+def _describe(size: int, similarity: int):
+    """Size and hash of each document's set; then, in rows of their own, how many signatures fell into each bin."""
+    names = ["id", "text_key", "n_shingles", "node", "piece", "counts"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, batch = np.zeros(BINS, np.uint32), None
         for batch in batches:
-            found = [(sizes, node) for _, _, sizes, node in _sets(batch.column("text"), size)]
+            found = []
+            for owner, values, sizes, node in _sets(batch.column("text"), size):
+                found.append((sizes, node))
+                for _, _, signed in _signatures(owner, values, sizes, similarity):
+                    counts += np.bincount(_bin(signed), minlength=BINS).astype(np.uint32)
             if found:
                 sizes, nodes = (np.concatenate(x) for x in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("text_key"), pa.array(sizes.astype(np.int64)),
-                     pa.array(nodes.view(np.int64), mask=sizes == 0)],
-                    ["id", "text_key", "n_shingles", "node"])
+                     pa.array(nodes.view(np.int64), mask=sizes == 0), pa.nulls(len(sizes), pa.int32()),
+                     pa.nulls(len(sizes), pa.binary())], names)
+        if counts.any():
+            pack = zstandard.ZstdCompressor().compress
+            pieces = [pack(counts[i:i + _PIECE].tobytes()) for i in range(0, BINS, _PIECE)]
+            none = pa.nulls(len(pieces), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(pieces), batch.schema.field("id").type), none, none, none,
+                 pa.array(range(len(pieces)), pa.int32()), pa.array(pieces, pa.binary())], names)
     return run
 
 
-def _sign(size: int, similarity: int):
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack, sums = zstandard.ZstdDecompressor().decompress, {}
+    for batch in batches:
+        for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist()):
+            sums[piece] = sums.get(piece, 0) + np.frombuffer(unpack(counts), np.uint32).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                                     ["piece", "counts"])
+
+
+def _crowds(counted: DataFrame) -> np.ndarray:
+    """How crowded each bin is, as twice the binary logarithm of its count; a table of fixed size."""
+    crowds = np.zeros(BINS, np.uint8)
+    for row in counted.repartition("piece").mapInArrow(_add_counts, "piece int, counts binary").collect():
+        crowds[row.piece * _PIECE:(row.piece + 1) * _PIECE] = 2 * np.log2(np.frombuffer(row.counts, np.int64) + 1)
+    return crowds
+
+
+def _sign(size: int, similarity: int, crowds: Broadcast[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -120,7 +176,8 @@ def _sign(size: int, similarity: int):
                 if len(seen) > _SEEN:
                     seen.clear()
                 held = new[owner]
-                for who, signed, slot in signatures(owner[held], values[held], np.where(new, sizes, 0), similarity):
+                for who, signed, slot in signatures(owner[held], values[held], np.where(new, sizes, 0), similarity,
+                                                     crowds.value):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(signed.view(np.int64)), pa.array(node[who].view(np.int64)),
                          pa.array(slot.astype(np.int32))], ["signature", "node", "slot"])
@@ -163,9 +220,10 @@ def _similar(size: int, similarity: int):
     return run
 
 
-def _bucket_members(keyed: DataFrame, size: int, similarity: int) -> DataFrame:
+def _bucket_members(keyed: DataFrame, size: int, similarity: int, crowds: np.ndarray) -> DataFrame:
     """(signature, node) of all buckets that several nodes share, without those that nodes may leave."""
-    signed = keyed.select("text").mapInArrow(_sign(size, similarity), "signature long, node long, slot int")
+    shared_crowds = keyed.sparkSession.sparkContext.broadcast(crowds)
+    signed = keyed.select("text").mapInArrow(_sign(size, similarity, shared_crowds), "signature long, node long, slot int")
     bucket = Window.partitionBy("signature")
     shared = (signed.withColumns({"least": F.min("node").over(bucket), "most": F.max("node").over(bucket),
                                   "crowd": F.count("node").over(bucket)})
@@ -229,12 +287,14 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
                         F.xxhash64(text_column).alias("text_key"))
     id_type = docs.schema[id_column].dataType.simpleString()
     described = written(keyed.mapInArrow(
-        _describe(size), f"id {id_type}, text_key long, n_shingles long, node long"))
-    members = materialize(_bucket_members(keyed, size, similarity))
+        _describe(size, similarity), f"id {id_type}, text_key long, n_shingles long, node long, piece int, counts binary"))
+    crowds = _crowds(described.filter("piece is not null").select("piece", "counts"))
+    described = described.filter("piece is null").drop("piece", "counts")
+    members = materialize(_bucket_members(keyed, size, similarity, crowds))
     # One document stands for each node that has a bucket; only these texts move.
-    chosen = (described.join(members.select("node").distinct(), "node", "left_semi")
-              .groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("doc"))
-              .select("node", "doc.*"))
+    # Copies are reduced before they meet, so a text found very often is no burden to one task.
+    chosen = (described.filter("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("doc"))
+              .join(members.select("node").distinct(), "node", "left_semi").select("node", "doc.*"))
     texts = written(keyed.join(chosen.withColumnsRenamed({"id": "_id", "text_key": "_key"}),
                                F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
                     .select("node", "text").dropDuplicates(["node"]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +22,10 @@ def with_text_columns(docs: DataFrame, text_column: str, make: Callable[[], Text
     the input's columns, or those in ``keep``, apart from the new ones, so
     equal names do not clash.
     """
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in keep or docs.columns)).alias("row"),
-                         F.col(f"`{text_column}`").cast("string").alias("text"))
+    kept = keep or docs.columns
+    # A text inside the row is not sent twice.
+    apart = [] if text_column in kept else [F.col(f"`{text_column}`").cast("string").alias("text")]
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), *apart)
     added = T.StructType.fromDDL(columns)
     schema = T.StructType([packed.schema["row"], *added.fields])
 
@@ -30,7 +33,8 @@ def with_text_columns(docs: DataFrame, text_column: str, make: Callable[[], Text
         function = make()
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column("row"), *function(batch.column("text"))],
+                texts = pc.struct_field(batch.column("row"), [kept.index(text_column)]) if text_column in kept else batch.column("text")
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *function(texts.cast(pa.string()))],
                                                  ["row", *added.names])
 
     return packed.mapInArrow(run, schema)
