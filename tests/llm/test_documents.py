@@ -201,6 +201,58 @@ def test_boilerplate_goes_from_short_pages_but_not_from_copies(spark):
     assert found[200] == ("\n".join([*article[:3], "an ending of its own"]), 1)
 
 
+def test_pages_that_are_only_a_header_do_not_protect_it(spark):
+    header = "Home | About us | Contact"
+    pages = [_row(i, header, f"site{i}") for i in range(8)]
+    pages += [_row(100 + i, f"{header}\nown text {i} of this page", f"site{i}") for i in range(7)]
+    rows = line_dedup.drop_boilerplate(spark.createDataFrame(pages, SCHEMA)).collect()
+    assert {r.row.doc_id: r.text for r in rows} == {i: "" for i in range(8)} | {100 + i: f"own text {i} of this page" for i in range(7)}
+
+
+def plain_line_dedup(pages, least=5):
+    """The rule for boilerplate, page by page."""
+    split = [[line.strip(" \t\n\v\f\r") for line in text.split("\n")] for text, _ in pages]
+    bodies = [tuple(line for line in lines if line) for lines in split]
+    sites, texts, homes = {}, {}, {}
+    for body, (_, site) in zip(bodies, pages):
+        homes.setdefault(body, set()).add(site)
+        for line in body:
+            sites.setdefault(line, set()).add(site)
+            texts.setdefault(line, set()).add(body)
+    whole = {b for b, found in homes.items() if b and len(found) >= least
+             and (sum(map(len, b)) >= line_dedup.LONG or any(len(texts[line]) < least for line in b))}
+    places = {}
+    for body in bodies:
+        for line in body:
+            places.setdefault(line, []).append(body in whole)
+    gone = {line for line, found in sites.items() if len(found) >= least and np.mean(places[line]) < line_dedup.COPIED}
+    return ["\n".join(raw for raw, line in zip(text.split("\n"), lines) if body in whole or line not in gone)
+            for (text, _), lines, body in zip(pages, split, bodies)]
+
+
+def test_line_dedup_equals_its_rule(spark):
+    rng = random.Random(21)
+    common = [f"menu entry {i}" for i in range(5)] + [f"long paragraph {i} " * 12 for i in range(5)]
+    pages = []
+    for _ in range(60):
+        lines = rng.sample(common, rng.randint(0, 4)) + [f"own {rng.random()}" for _ in range(rng.randint(0, 2))]
+        pages += [(" \n".join(lines), f"site{rng.randrange(12)}") for _ in range(rng.choice([1, 1, 2, 9]))]
+    rows = line_dedup.drop_boilerplate(spark.createDataFrame([_row(i, *page) for i, page in enumerate(pages)], SCHEMA)).collect()
+    assert [r.text for r in sorted(rows, key=lambda r: r.row.doc_id)] == plain_line_dedup(pages)
+
+
+def test_a_quality_score_depends_on_its_text_alone():
+    rng = np.random.default_rng(5)
+    weights = rng.normal(size=2 * quality.BINS).astype(np.float32)
+    texts = ["abc de", "x", "", "some words 1", "é", "abc de"]
+
+    def scores(found):
+        return np.concatenate([quality._margins(part, weights) for part in quality.words(quality.pa.array(found))]).tolist()
+
+    together = scores(texts)
+    assert together == [scores([t])[0] for t in texts] and together[::-1] == scores(texts[::-1])
+
+
 def _labelled(spark, column, odd_word):
     """Texts of random words, every fourth with words of one class; labels mark exactly those."""
     rng = random.Random(9)

@@ -6,6 +6,8 @@ too close to the threshold to be trusted, the sites are counted exactly.
 
 A text that was copied as a whole also puts its lines on many sites. Such lines
 are told from boilerplate by where they stand: mostly in copies of whole texts.
+A short page made only of lines that many different texts carry is no such copy:
+it is boilerplate without anything else.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ SKETCH_BITS = 10
 DOUBT = 0.25
 #: A line belongs to a copied text, not to boilerplate, where at least this share of its places is in whole copies.
 COPIED = 0.5
+#: A text of this many characters is more than a header and a footer.
+LONG = 300
 _BLANKS = " \t\n\v\f\r"
 
 
@@ -37,10 +41,24 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     return spread.filter(sure).select("line", "check").union(exact.select("line", "check"))
 
 
+def _whole_copies(hits: DataFrame, min_sites: int) -> DataFrame:
+    """The bodies in ``hits`` that were copied as a whole.
+
+    They stand on ``min_sites`` sites or more, and are long or have a line that
+    fewer than ``min_sites`` different texts carry.
+    """
+    often = written(hits.select("body", "long", "site").distinct().groupBy("body", "long").agg(F.count("*").alias("sites"))
+                    .filter(F.col("sites") >= min_sites).select("body", "long"))
+    short = hits.join(often.filter("not long"), ["body", "long"], "left_semi").select("body", "line", "check").distinct()
+    carried = (hits.join(short, ["line", "check"], "left_semi").select("line", "check", "body").distinct()
+               .groupBy("line", "check").agg(F.count("*").alias("texts")).filter(F.col("texts") < min_sites))
+    own = short.join(carried, ["line", "check"], "left_semi").select("body").distinct()
+    return often.filter("long").select("body").union(own)
+
+
 def _cut_places(hits: DataFrame, min_sites: int) -> DataFrame:
-    """The rows of ``hits`` (body, site, line, check, ...) to cut: those neither in a whole copy nor of a copied text."""
-    copies = written(hits.select("body", "site").distinct().groupBy("body").agg(F.count("*").alias("sites"))
-                     .filter(F.col("sites") >= min_sites).select("body", F.lit(1).alias("copy")))
+    """The rows of ``hits`` (body, long, site, line, check, ...) to cut: those neither in a whole copy nor of a copied text."""
+    copies = written(_whole_copies(hits, min_sites).withColumn("copy", F.lit(1)))
     placed = hits.join(copies, "body", "left").withColumn("copy", F.coalesce("copy", F.lit(0)))
     copied = written(placed.groupBy("line", "check").agg(F.avg("copy").alias("share")).filter(F.col("share") >= COPIED))
     return placed.filter("copy = 0").join(copied, ["line", "check"], "left_anti")
@@ -58,8 +76,9 @@ def drop_boilerplate(docs: DataFrame, id_column: str = "doc_id", text_column: st
     Lines end at a line feed and are compared without blanks at their ends;
     lines without a word are never removed. A NULL site counts as a site of its
     own. A text that stands as a whole on ``min_sites`` sites or more is a copy
-    and is left whole; its lines also stay in changed copies, unless they are
-    found mostly elsewhere. Every other text loses all its boilerplate, however
+    and is left whole, unless it is short and made only of lines that as many
+    different texts carry; its lines also stay in changed copies, unless they
+    are found mostly elsewhere. Every other text loses all its boilerplate, however
     little is left. NULL stays NULL. Repeated rows are treated alike and all
     stay.
     """
@@ -68,9 +87,10 @@ def drop_boilerplate(docs: DataFrame, id_column: str = "doc_id", text_column: st
     # Whatever needs the whole text is computed before the lines are laid out, once a text.
     words = F.transform(F.split(text, "\n"), lambda x: F.trim(x, F.lit(_BLANKS)))
     whole = (docs.select(*keys, _site(f"`{site_column}`").alias("site"), words.alias("all"))
-             .withColumn("body", F.xxhash64(F.filter("all", lambda x: x != ""))))
-    lines = (whole.select("id_key", "text_key", "site", "body", F.posexplode("all").alias("at", "words")).filter("words <> ''")
-             .select("id_key", "text_key", "site", "body", "at", F.xxhash64("words").alias("line"), F.hash("words").alias("check")))
+             .withColumn("filled", F.filter("all", lambda x: x != ""))
+             .withColumns({"body": F.xxhash64("filled"), "long": F.char_length(F.array_join("filled", "")) >= LONG}))
+    lines = (whole.select("id_key", "text_key", "site", "body", "long", F.posexplode("all").alias("at", "words")).filter("words <> ''")
+             .select("id_key", "text_key", "site", "body", "long", "at", F.xxhash64("words").alias("line"), F.hash("words").alias("check")))
     found = written(boilerplate_lines(lines, min_sites))
     hits = written(lines.join(found, ["line", "check"], "left_semi"))
     cuts = written(_cut_places(hits, min_sites).groupBy("id_key", "text_key").agg(F.collect_set("at").alias("cut")))

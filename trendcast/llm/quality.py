@@ -41,16 +41,23 @@ class QualityModel:
 
 
 def _per_text(found: Words, at: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of the values ``at`` within each pair of ``bounds``."""
-    total = np.concatenate([[0], np.cumsum(at, dtype=np.float64 if at.dtype.kind == "f" else np.int64)])
-    return total[bounds[1:]] - total[bounds[:-1]]
+    """Sums of the values ``at`` within each pair of ``bounds``, each computed from its own values alone."""
+    kind = np.float64 if at.dtype.kind == "f" else np.int64
+    sums, full = np.zeros(len(bounds) - 1, kind), bounds[:-1] < bounds[1:]
+    if full.any():
+        sums[full] = np.add.reduceat(at[:bounds[-1]], bounds[:-1][full], dtype=kind)
+    return sums
 
 
 def _features(found: Words) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(bins, text bounds) of the words and of the byte triples; a triple belongs to the text it starts in."""
+    """(bins, text bounds) of the words and of the byte triples; zeros follow the last byte of a text."""
     data = found.data.astype(np.uint64)
-    triples = np.zeros(len(data), np.uint64)
-    triples[:-2] = data[:-2] << np.uint64(16) | data[1:-1] << np.uint64(8) | data[2:]
+    last = found.text_bounds[1:][np.diff(found.text_bounds) > 0] - 1
+    second = np.roll(data, -1)
+    second[last] = 0
+    third = np.roll(second, -1)
+    third[last] = 0
+    triples = data << np.uint64(16) | second << np.uint64(8) | third
     return [((found.hashes() % np.uint64(BINS)).astype(np.int64), found.bounds),
             ((mix(triples) % np.uint64(BINS)).astype(np.int64) + BINS, found.text_bounds)]
 
