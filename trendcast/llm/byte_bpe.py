@@ -26,7 +26,7 @@ from trendcast.llm.rows import with_text_columns
 #: How the vocabulary's texts are split before encoding; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_CACHE = 300_000
+_CACHE = 200_000
 _NO_RANK = 1 << 62
 
 
@@ -43,13 +43,14 @@ class PrefixEncoder:
         self.ranks = ranks
         self.longest = max(map(len, ranks), default=1)
         self._follows: dict[tuple[bytes, bytes], bool] = {}
+        self._halves: dict[bytes, tuple[bytes, ...] | None] = {}
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """The encoding by its definition: join the neighbours of lowest rank until none can be joined."""
+    def merged(self, data: bytes, below: int = _NO_RANK) -> list[bytes]:
+        """The encoding by its definition: join the neighbours of lowest rank until none ``below`` the given one is left."""
         parts = [data[i:i + 1] for i in range(len(data))]
         while len(parts) > 1:
             rank, at = min((self.ranks.get(parts[i] + parts[i + 1], _NO_RANK), i) for i in range(len(parts) - 1))
-            if rank == _NO_RANK:
+            if rank >= below:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
@@ -58,11 +59,40 @@ class PrefixEncoder:
         """Whether the two tokens (or ``right`` alone, if ``left`` is empty) are the encoding of their joined bytes."""
         pair = left, right
         if pair not in self._follows:
-            if len(self._follows) > _CACHE:
-                self._follows.clear()
-            self._follows[pair] = self.merged(left + right) == [left, right][not left:]
+            found = self._stay_apart(left, right) if left else self.merged(right) == [right]
+            if len(self._follows) >= _CACHE:
+                return found
+            self._follows[pair] = found
         return self._follows[pair]
 
+    def halves(self, token: bytes) -> tuple[bytes, ...] | None:
+        """The two tokens that ``token`` is joined from, none for a single byte; None if its rank doesn't tell when."""
+        if token not in self._halves:
+            parts = self.merged(token, self.ranks[token])
+            early = all(len(part) == 1 or self.ranks.get(part, _NO_RANK) < self.ranks[token] for part in parts)
+            self._halves[token] = () if len(token) == 1 else tuple(parts) if len(parts) == 2 and early else None
+        return self._halves[token]
+
+    def _stay_apart(self, left: bytes, right: bytes) -> bool:
+        """Whether no join crosses the border between two tokens while their bytes are merged.
+
+        The joins that made them are taken back, the latest first. A join across
+        the border must not come before any of these; of equal ranks the one
+        further left comes first.
+        """
+        first, second, limit = left, right, _NO_RANK
+        while self.ranks.get(first + second, _NO_RANK) >= limit or first + second not in self.ranks:
+            parts, others = self.halves(first), self.halves(second)
+            if parts is None or others is None:
+                return self.merged(left + right) == [left, right]
+            if not parts and not others:
+                return True
+            if others and (not parts or self.ranks[second] >= self.ranks[first]):
+                limit, second = self.ranks[second] + 1, others[0]
+            else:
+                limit, first = self.ranks[first], parts[1]
+        return False
+
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """Add the last tokens of the prefixes of ``data`` that ``last`` does not cover yet."""
         ranks, longest, follows = self.ranks, self.longest, self.follows
@@ -114,9 +144,7 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
-        if len(piece) <= 64:  # long pieces are rare and seldom come back
-            if len(self) > _CACHE:
-                self.clear()
+        if len(piece) <= 64 and len(self) < _CACHE:  # frequent pieces come early; long ones seldom come back
             self[piece] = ids
         return ids
 
@@ -160,22 +188,41 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_column: str
     return with_text_columns(docs, text_column, make, "ids array<int>", keep)
 
 
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    token = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda lists: pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) for ids in lists], pa.binary())
+
+
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (row, ids) with a column ``decoded``: the bytes that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        decode = _decoder(shared.value)
         for batch in batches:
-            texts = [b"".join(map(token, ids.values.to_numpy().tolist())) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode(batch.column("ids"))], [*batch.schema.names, "decoded"])
     return encoded.mapInArrow(run, encoded.select("*", F.lit(b"").alias("decoded")).schema)
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
+                      keep: list[str] | None = None) -> DataFrame:
+    """(row, ids, decoded): both steps in one pass over the texts, to check a corpus before its texts are dropped."""
+    shared, name = docs.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
+
+    def make():
+        encode, decode = _kept_encoder(name, shared.value), _decoder(shared.value)
+
+        def run(texts: pa.Array) -> list[pa.Array]:
+            ids = _lists([encode(t.as_py() or "") for t in texts])
+            return [ids, decode(ids)]
+        return run
+    return with_text_columns(docs, text_column, make, "ids array<int>, decoded binary", keep)
+
+
 def encoding_digests(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of an encode and decode round trip."""
     ranks = read_ranks(os.path.join(tokenizer_dir, RANK_FILE))
-    coded = decode_documents(encode_documents(docs, ranks, keep=["doc_id"]), ranks)
+    coded = encode_and_decode(docs, ranks, keep=["doc_id"])
     return coded.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

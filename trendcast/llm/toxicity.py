@@ -31,7 +31,7 @@ ORDINARY_BYTES, TOXIC_BYTES = 65_536, 4_096
 STEM_LENGTHS = range(3, 9)
 LEVEL = 12
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHE = 400_000
+_CACHE = 200_000
 
 
 @dataclass(frozen=True)
