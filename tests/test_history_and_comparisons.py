@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from support import assert_matches_sql
-from trendcast.operators import breaks
+from trendcast.operators import breaks, calibration
 from trendcast.operators import history as versions
 from trendcast.operators import comparisons as peers
 from trendcast.operators import selection as models
+from trendcast.operators.filling import fill_series
 from trendcast.operators.panel import panel_features, predict_panel, train_panel
-from trendcast.operators.weighting import latest_populations, weighted_rates
+from trendcast.operators.weighting import explain_change, latest_populations, stable_rates, weighted_rates
 from trendcast.plans import comparisons, history, orders, selection, weighted
 
 CASES = [
@@ -27,6 +28,10 @@ CASES = [
     (comparisons.value_outliers, comparisons.VALUE_OUTLIERS_SQL),
     (comparisons.stratum_ratios, comparisons.STRATUM_RATIOS_SQL),
     (comparisons.rate_hotspots, comparisons.RATE_HOTSPOTS_SQL),
+    (weighted.stable_place_rates, weighted.STABLE_RATES_SQL),
+    (weighted.deaths_change_job, weighted.DEATHS_CHANGE_SQL),
+    (selection.calibrated_forecast_job, selection.CALIBRATED_FORECAST_SQL),
+    (selection.filled_series, selection.FILLED_SERIES_SQL),
     (orders.order_forecast_job, orders.ORDER_FORECAST_SQL),
     (comparisons.conformed_observations, comparisons.CONFORMED_OBSERVATIONS_SQL),
 ]
@@ -209,3 +214,51 @@ def test_panel_scores_places_it_has_not_seen(spark):
     with pytest.raises(ValueError):
         empty = spark.createDataFrame([(1, "a", 2020, 1.0)], "place int, g string, year int, v double")
         panel_features(empty, "place", ["g"], "year", "v", (2010, 2019), 2020)
+
+
+def test_gaps_are_filled_from_the_nearest_values(spark):
+    df = spark.createDataFrame([("a", 2011, 10.0), ("a", 2014, 16.0), ("a", 2015, None), ("b", 2012, None), ("c", 2020, 1.0)],
+                               "k string, year int, v double")
+    rows = fill_series(df, ["k"], "year", "v", 2010, 2016).orderBy("year").collect()
+    assert [(r["year"], r["v"], r["source"][0], r["gap"]) for r in rows] == [
+        (2010, 10.0, "c", 1), (2011, 10.0, "r", 0), (2012, 12.0, "i", 1), (2013, 14.0, "i", 1), (2014, 16.0, "r", 0),
+        (2015, 16.0, "c", 1), (2016, 16.0, "c", 2)]
+
+
+def test_widths_cover_exactly_the_asked_share(spark):
+    rng = np.random.default_rng(2)
+    groups = {"one": [3.0], "ties": [1.0] * 95 + [2.0] * 5, "over": [1.0] * 94 + [2.0] * 6, "many": rng.exponential(size=40_000).tolist()}
+    df = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "k string, e double")
+    found = {r["k"]: (r["width"], r["n_errors"]) for r in calibration.covering_widths(df, ["k"], "e").collect()}
+    assert found == {k: (sorted(v)[-(-95 * len(v) // 100) - 1], len(v)) for k, v in groups.items()}
+
+
+def test_years_behind_the_last_origin_change_no_band(spark):
+    series = [(p, "t", y, float(p * 10 + (y * p) % 7)) for p in (1, 2, 3) for y in range(2005, 2021)]
+
+    def forecasts(rows):
+        df = spark.createDataFrame(rows, "p int, topic string, year int, v double").where("year <= 2020")
+        return set(map(tuple, calibration.calibrated_forecasts(df, ["p", "topic"], ["topic"], "year", "v", (2010, 2020), (2021, 2030))[0].collect()))
+
+    found = forecasts(series)
+    assert len(found) == 30 and found == forecasts([*series, (1, "t", 2021, 1e9)])
+
+
+def test_effects_add_up_and_single_causes_are_told_apart(spark):
+    columns = "state int, {}y_0 double, y_1 double, o_0 double, o_1 double"
+    rates = spark.createDataFrame([(1, "t", 10.0, 10.0, 50.0, 50.0), (2, "t", 10.0, 20.0, 50.0, 100.0), (3, "t", 1.0, None, 1.0, 1.0)],
+                                  columns.format("topic string, "))
+    people = spark.createDataFrame([(1, 1e5, 2e5, 1e5, 2e5), (2, 1e5, 1e5, 1e5, 1e5), (3, 1e5, 1e5, 1e5, 1e5)], columns.format(""))
+    rows = {r["state"]: [round(v, 6) for v in r[2:]] for r in explain_change(rates, people, "state", "topic", ["y", "o"]).collect()}
+    assert rows == {1: [60, 120, 60, 0, 0], 2: [60, 120, 0, 0, 60], None: [120, 240, 60, 0, 60]}
+
+
+def test_small_places_move_further_toward_their_state(spark):
+    values = spark.createDataFrame([(i, 2010, "O", "O", "t", v) for i, v in enumerate((900.0, 500.0, 100.0, 900.0))],
+                                   "location_id long, year int, stratification1 string, stratification2 string, topic string, value double")
+    places = spark.createDataFrame([(i, 7) for i in range(4)], "location_id long, state_id long")
+    people = spark.createDataFrame([(i, i, 2010, "O", "O", n) for i, n in enumerate((100_000, 50_000, 90_000, 50))],
+                                   "population_id long, location_id long, year int, stratification1 string, stratification2 string, population long")
+    rows = {r["location_id"]: r for r in stable_rates(values, places, people, "state_id", ["topic"]).collect()}
+    assert rows[3]["own_share"] < rows[1]["own_share"] < rows[2]["own_share"] < rows[0]["own_share"] < 1
+    assert all(min(r["rate"], r["state_rate"]) <= r["stable_rate"] <= max(r["rate"], r["state_rate"]) for r in rows.values())

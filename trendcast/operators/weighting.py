@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendcast.sources.checkpoints import written
+
 #: What a population estimate is for.
 ESTIMATE = ("location_id", "year", "stratification1", "stratification2")
 
@@ -96,3 +98,61 @@ def forecast_deaths(rates: DataFrame, people: DataFrame, region: str, group: str
         F.first("rate").alias("_rate"), F.sum("population").alias("population"), F.sum("deaths").alias("deaths"))
     rate = F.when(F.col(region).isNotNull(), F.col("_rate")).otherwise(F.try_divide("deaths", "population") * per)
     return sums.select(region, group, "year", rate.alias("rate"), "population", "deaths")
+
+
+def stable_rates(values: DataFrame, places: DataFrame, populations: DataFrame, region: str, by: Sequence[str],
+                 per: float = 100_000.0) -> DataFrame:
+    """Rates of places, drawn toward their region's the more, the fewer people are behind them.
+
+    ``values`` holds one ``value`` per place, year and sex and age group. Years
+    are pooled by population. How far places truly differ (``spread``) is what
+    their rates vary beyond the chance that comes with few people, and
+    ``own_share`` is the part of a place's distance that it explains.
+    """
+    rows = values.join(latest_populations(populations), list(ESTIMATE)).join(places.select("location_id", region), "location_id")
+    place = written(rows.groupBy("location_id", *by, region).agg(
+        F.sum("population").alias("people"), (F.sum(F.col("value") * F.col("population")) / F.sum("population")).alias("rate")))
+    # One row per region from here on, joined back to its places.
+    means = place.groupBy(region, *by).agg((F.sum(F.col("rate") * F.col("people")) / F.sum("people")).alias("state_rate"))
+    known = place.join(means, [region, *by])
+    off = F.col("rate") - F.col("state_rate")
+    chance = per * F.col("state_rate") * F.count(F.lit(1)) / F.sum("people")
+    spread = known.groupBy(region, *by, "state_rate").agg(
+        F.greatest(F.sum(F.col("people") * off * off) / F.sum("people") - chance, F.lit(0.0)).alias("_spread"))
+    share = F.when(F.col("state_rate") > 0, F.col("_spread") / (F.col("_spread") + per * F.col("state_rate") / F.col("people")))
+    return place.join(spread, [region, *by]).withColumn("own_share", share).select(
+        "location_id", *by, region, "people", "rate", "state_rate", "own_share",
+        (F.col("state_rate") + F.col("own_share") * off).alias("stable_rate"))
+
+
+def explain_change(rates: DataFrame, people: DataFrame, region: str, group: str, parts: Sequence[str],
+                   per: float = 100_000.0) -> DataFrame:
+    """The change in deaths per region and ``group``, split into the effects of size, age and rates.
+
+    ``people`` has per region the columns ``{part}_0`` and ``{part}_1``: people of
+    each age group at the start and the end. ``rates`` has the same columns per
+    region and group; rows that lack one are left out. A factor's effect is the
+    change when it alone switches to its end values, averaged over the orders in
+    which all three can switch. Rows with a NULL region are the sums.
+    """
+    rated = rates.dropna(subset=[f"{p}_{t}" for p in parts for t in (0, 1)]).join(
+        people.select(region, *(F.col(f"{p}_{t}").alias(f"_{p}_{t}") for p in parts for t in (0, 1))), region)
+    total = [sum((F.col(f"_{p}_{t}") for p in parts), F.lit(0.0)) for t in (0, 1)]
+
+    def deaths(size: int, age: int, rate: int) -> Column:
+        mean = sum((F.col(f"_{p}_{age}") / total[age] * F.col(f"{p}_{rate}") for p in parts), F.lit(0.0))
+        return total[size] * mean / per
+
+    def effect(factor: int) -> Column:
+        change = F.lit(0.0)
+        for a, b, weight in ((0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 1, 2)):
+            before, after = [a, b], [a, b]
+            before.insert(factor, 0)
+            after.insert(factor, 1)
+            change = change + weight * (deaths(*after) - deaths(*before)) / 6
+        return change
+
+    found = rated.select(region, group, deaths(0, 0, 0).alias("deaths_start"), deaths(1, 1, 1).alias("deaths_end"),
+                         effect(0).alias("size_effect"), effect(1).alias("age_effect"), effect(2).alias("rate_effect"))
+    return found.groupingSets([[region, group], [group]], region, group).agg(
+        *(F.sum(c).alias(c) for c in found.columns[2:]))
