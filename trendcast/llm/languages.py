@@ -184,8 +184,13 @@ def train_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, ma
                          & ~held_out("doc_id")).select("doc_id", "lang", "text")
     counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
     short = usable.filter(F.char_length("text") <= max_chars)
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = short.select("doc_id", "lang").withColumn("_nth", nth).filter(F.col("_nth") <= per_language)
+    # Only documents whose hash may be among the lowest are put in order: a few thousand per language.
+    place = F.xxhash64("doc_id") / 2.0 ** 64 + 0.5
+    likely = F.lit(False)
+    for lang, n in counts.items():
+        likely = likely | ((F.col("lang") == lang) & (place <= 4 * per_language / n))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    chosen = short.filter(likely).select("doc_id", "lang").withColumn("_nth", nth).filter(F.col("_nth") <= per_language)
     # At most ``per_language`` ids for each language.
     rows = short.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi").collect()
     rows.sort(key=lambda r: (r.doc_id, r.lang, r.text))
