@@ -26,7 +26,8 @@ from trendcast.llm.rows import with_text_columns
 #: How the vocabulary's texts are split before encoding; each match is encoded by itself.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-_CACHE = 200_000
+#: Entries of each of the two generations of a cache.
+_CACHE = 120_000
 _NO_RANK = 1 << 62
 
 
@@ -36,13 +37,34 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class _Cache(dict):
+    """A bounded dictionary: when it is full, what was not used for as long as it took to fill is dropped."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def recall(self, key):
+        """The value of a key that was used a while ago, which counts as new use, or None."""
+        found = self.older.pop(key, None)
+        if found is not None:
+            self.keep(key, found)
+        return found
+
+    def keep(self, key, value) -> None:
+        if len(self) >= _CACHE:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+
+
 class PrefixEncoder:
     """Encodes byte strings with a table of ranked tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks), default=1)
-        self._follows: dict[tuple[bytes, bytes], bool] = {}
+        self._follows = _Cache()
         self._halves: dict[bytes, tuple[bytes, ...] | None] = {}
 
     def merged(self, data: bytes, below: int = _NO_RANK) -> list[bytes]:
@@ -58,12 +80,13 @@ class PrefixEncoder:
     def follows(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens (or ``right`` alone, if ``left`` is empty) are the encoding of their joined bytes."""
         pair = left, right
-        if pair not in self._follows:
+        found = self._follows.get(pair)
+        if found is None:
+            found = self._follows.recall(pair)
+        if found is None:
             found = self._stay_apart(left, right) if left else self.merged(right) == [right]
-            if len(self._follows) >= _CACHE:
-                return found
-            self._follows[pair] = found
-        return self._follows[pair]
+            self._follows.keep(pair, found)
+        return found
 
     def halves(self, token: bytes) -> tuple[bytes, ...] | None:
         """The two tokens that ``token`` is joined from, none for a single byte; None if its rank doesn't tell when."""
@@ -135,7 +158,7 @@ class PrefixEncoder:
         return [self.ranks[piece]] if piece in self.ranks else self.tokens(self.extend(piece, []))
 
 
-class _Pieces(dict):
+class _Pieces(_Cache):
     """Token ids of each piece as little-endian 32-bit integers, encoded at first use."""
 
     def __init__(self, encoder: PrefixEncoder):
@@ -143,9 +166,11 @@ class _Pieces(dict):
         self.encoder = encoder
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
-        if len(piece) <= 64 and len(self) < _CACHE:  # frequent pieces come early; long ones seldom come back
-            self[piece] = ids
+        ids = self.recall(piece)
+        if ids is None:
+            ids = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
+            if len(piece) <= 64:  # long pieces are rare and seldom come back
+                self.keep(piece, ids)
         return ids
 
 
