@@ -33,9 +33,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendcast.llm.graph import components
+from trendcast.llm.graph import components, settled
 from trendcast.llm.words import Words, mix, shingles, span_hashes, words
-from trendcast.sources.checkpoints import materialize, written
+from trendcast.sources.checkpoints import written
 
 SHINGLE = 5
 SIMILARITY = 80
@@ -238,24 +238,25 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, size: int,
     def verified(pairs: DataFrame) -> DataFrame:
         both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
-        return materialize(both.mapInArrow(_similar(size, similarity), "a long, b long"))
+        return settled(both.mapInArrow(_similar(size, similarity), "a long, b long"))
 
     def side(name: str) -> DataFrame:
         return outlines.toDF(name, f"size_{name}", f"parity_{name}")
 
     hubs = members.groupBy("signature").agg(F.min("node").alias("hub"))
-    tried = materialize(members.join(hubs, "signature").groupBy("node").agg(F.min("hub").alias("hub"))
+    tried = settled(members.join(hubs, "signature").groupBy("node").agg(F.min("hub").alias("hub"))
                         .filter("hub < node").toDF("b", "a").select("a", "b"))
     links = verified(tried)
     outlines = written(texts.select("text").mapInArrow(_outline(size), "node long, size long, parity array<long>"))
     for turn in range(1, STAR_TURNS + 1):
         labels = components(links).toDF("node", "label")
-        placed = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        placed = (members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+                  .coalesce(members.rdd.getNumPartitions()))
         pick = F.xxhash64("node", F.lit(turn))
         several = (placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                                    F.min_by(F.struct("node", "label"), pick).alias("hub"))
                    .filter("low <> high").select("signature", "hub"))
-        rest = materialize(placed.join(several, "signature"))
+        rest = settled(placed.join(several, "signature"))
         if rest.isEmpty():
             break
         if turn < STAR_TURNS:
@@ -265,7 +266,7 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, size: int,
             sides = [rest.select("signature", F.col("node").alias(x), F.col("label").alias(f"label_{x}")).join(side(x), x) for x in "ab"]
             pairs = sides[0].join(sides[1], (sides[0].signature == sides[1].signature) & F.expr(
                 f"a < b and label_a <> label_b and {_plausible(similarity)}"))
-        pairs = materialize(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
+        pairs = settled(pairs.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"))
         links, tried = links.union(verified(pairs)), tried.union(pairs)
     return links
 
@@ -290,7 +291,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         _describe(size, similarity), f"id {id_type}, text_key long, n_shingles long, node long, piece int, counts binary"))
     crowds = _crowds(described.filter("piece is not null").select("piece", "counts"))
     described = described.filter("piece is null").drop("piece", "counts")
-    members = materialize(_bucket_members(keyed, size, similarity, crowds))
+    members = settled(_bucket_members(keyed, size, similarity, crowds))
     # One document stands for each node that has a bucket; only these texts move.
     # Copies are reduced before they meet, so a text found very often is no burden to one task.
     chosen = (described.filter("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_key")).alias("doc"))
