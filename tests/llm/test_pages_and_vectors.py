@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -33,6 +35,19 @@ def test_broken_markup_never_raises(page):
     assert all(block.text for block in page_text.page_blocks(page))
 
 
+@pytest.mark.parametrize("broken", ["<a ", "<div>", "<div>x", '<a ">" ', "<b><p>x</p>", "</p", "<script", "<!", "<!-- "])
+def test_long_broken_markup_takes_seconds(broken):
+    began = time.process_time()
+    blocks = page_text.page_blocks(f"<p>Rivers</p>{broken * (500_000 // len(broken))}")
+    assert blocks[0].text == "Rivers"
+    assert time.process_time() - began < 20
+
+
+def test_tags_with_angle_brackets_in_attributes():
+    page = "<p title='a < b > c'>Rivers <a href=\"x\" title=\"<b>\">carry</a> sand</p><p class='>open>silt"
+    assert [block.text for block in page_text.page_blocks(page)] == ["Rivers carry sand", "<p class='>open>silt"]
+
+
 @pytest.mark.parametrize("icon", ['<svg class="icon"/>', "<SVG />", "<svg><path d='M0'/>up</svg>"])
 @pytest.mark.parametrize("rest", ["", "<svg><text>logo</text></svg>"])
 def test_text_after_an_icon_stays(icon, rest):

@@ -17,6 +17,8 @@ import html
 import os
 import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -34,7 +36,10 @@ PATH_BINS, WORD_BINS, HIDDEN = 256, 16, 16
 STEPS, BATCH = 400, 24
 _BATCH_BLOCKS = 20_000
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?][^>]*+>", re.S)
+#: A tag none of whose attributes holds "<", and any tag.
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/><]*+)((?:\"[^\"<]*+\"|'[^'<]*+'|[^'\"><])*+)>")
+_ANY_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>")
+_TAG_START = re.compile(r"</?[a-zA-Z]")
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -43,6 +48,8 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark", "q",
            "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr", "img"}
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+#: A block's path holds this many of its outermost and of its innermost elements.
+_OUTER, _INNER = 16, 48
 
 
 @dataclass
@@ -52,6 +59,37 @@ class Block:
     linked: float
 
 
+def _tags(page: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """(start, end, tag) of each piece of markup; comments and declarations have no tag.
+
+    Content of scripts and the like belongs to their opening tag. The time is
+    linear in the page: a plain tag is read up to the next "<" at most, and
+    once a tag turns out to be open to the end of the page, only plain ones count.
+    """
+    last, closed, at = page.rfind(">"), True, 0
+    while (start := page.find("<", at)) >= 0:
+        tag, at = None, start + 1
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+        elif start > last:
+            continue
+        elif page[start + 1] in "!?":
+            at = page.index(">", start) + 1
+        else:
+            tag = _PLAIN_TAG.match(page, start)
+            if not tag and closed and _TAG_START.match(page, start):
+                tag = _ANY_TAG.match(page, start)
+                closed = tag is not None
+            if not tag:
+                continue
+            at, name = tag.end(), tag[2].lower()
+            if name in _RAW and not tag[1] and not (name == "svg" and tag[3].endswith("/")):
+                end = re.compile(rf"</{name}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
+                at = end.end() if end else len(page)
+        yield start, at, tag
+
+
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single.
 
@@ -60,6 +98,7 @@ def page_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = 0
 
@@ -67,45 +106,47 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         if piece:
             parts.append(piece)
-            if any(name == "a" for name, _ in stack):
+            if open_tags["a"]:
                 linked += len(piece)
 
     def close() -> None:
         nonlocal linked
         joined = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if joined:
-            blocks.append(Block(tuple(word for _, words in stack for word in words), joined, min(1, linked / len(joined))))
+            around = stack if len(stack) <= _OUTER + _INNER else stack[:_OUTER] + stack[-_INNER:]
+            blocks.append(Block(tuple(word for _, words in around for word in words), joined, min(1, linked / len(joined))))
         parts.clear()
         linked = 0
 
-    while found := _TOKEN.search(page, at):
-        text(page[at:found.start()])
-        at = found.end()
-        name = (found[2] or "").lower()
-        if not name:
+    def leave(name: str) -> None:
+        """Close the innermost open element of that name and all within it."""
+        while True:
+            left, _ = stack.pop()
+            open_tags[left] -= 1
+            if left == name:
+                return
+
+    for start, end, tag in _tags(page):
+        text(page[at:start])
+        at = end
+        if not tag:
             continue
+        name = tag[2].lower()
         if name == "br":
             text(" ")
         elif name not in _INLINE:
             close()
-        if found[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
-        elif name in _RAW and not (name == "svg" and found[3].endswith("/")):
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif name not in _VOID and not found[3].endswith("/"):
-            if name in _CLOSED_BY_NEXT:
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == name:
-                        del stack[i:]
-                        break
-                    if stack[i][0] not in _INLINE | _CLOSED_BY_NEXT:
-                        break
-            values = " ".join(v for m in _ATTRIBUTE.finditer(found[3]) for v in m.groups()[1:] if v)
+        if tag[1]:
+            if open_tags[name]:
+                leave(name)
+        elif name not in _VOID | _RAW and not tag[3].endswith("/"):
+            if name in _CLOSED_BY_NEXT and open_tags[name]:
+                near = (left for left, _ in reversed(stack[-_INNER:]) if left == name or left not in _INLINE | _CLOSED_BY_NEXT)
+                if next(near, None) == name:
+                    leave(name)
+            values = " ".join(v for m in _ATTRIBUTE.finditer(tag[3]) for v in m.groups()[1:] if v)
             stack.append((name, (f"<{name}>", *_NAME.findall(values.lower()))))
+            open_tags[name] += 1
     text(page[at:])
     close()
     return blocks
@@ -299,9 +340,10 @@ def extract_text(pages: DataFrame, model: Labeller, html_column: str = "html", k
 
 def train_labeller(pages: DataFrame, html_column: str = "html") -> Labeller:
     """A labeller from a bounded sample of pages."""
-    html_text = F.col(f"`{html_column}`")
-    sample = (pages.select(html_text.alias("html")).filter(F.char_length("html").between(1, SAMPLE_MAX_CHARS))
-              .orderBy(F.xxhash64("html"), "html").limit(SAMPLE_PAGES).collect())
+    texts = (pages.select(F.col(f"`{html_column}`").alias("html")).filter(F.char_length("html").between(1, SAMPLE_MAX_CHARS))
+             .withColumn("key", F.xxhash64("html")))
+    keys = [row.key for row in texts.select("key").distinct().orderBy("key").limit(SAMPLE_PAGES).collect()]
+    sample = texts.filter(F.col("key").isin(keys)).groupBy("key").agg(F.min("html").alias("html")).orderBy("key").collect()
     return fit_labeller([row.html for row in sample])
 
 
