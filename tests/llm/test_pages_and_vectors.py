@@ -30,6 +30,34 @@ def test_main_text_of_pages(spark):
     assert all(text == "" for page, text in found if page in (90, 91))
 
 
+TITLE = "How deltas grow"
+STORY = ("Rivers carry sand and silt far out to the sea, where it settles.",
+         "The delta grew by two miles in a century, and nobody measured it before.",
+         "Farmers there grow rice on the new land, which floods each spring.")
+BODY = "".join(f"<p>{text}</p>" for text in STORY)
+MENU, FOOTER = "<nav><ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul></nav>", "<footer><p>Copyright Rivers Ltd</p></footer>"
+COMMENTS = "<p>Great text, thanks for writing it!</p><p>I do not agree with this at all.</p>"
+LAYOUTS = {
+    "article in a div": f"{MENU}<div class='story'><h1>{TITLE}</h1>{BODY}</div>{FOOTER}",
+    "title in a header": f"{MENU}<article><header><h1>{TITLE}</h1></header>{BODY}</article>{FOOTER}",
+    "comment thread": f"{MENU}<article><h1>{TITLE}</h1>{BODY}</article><section id='disqus_thread'>{COMMENTS}</section>{FOOTER}",
+    "class words without meaning": f"<div class='k1'><a href=/>Home</a> <a href=/b>News</a></div><div class='zq'><h1>{TITLE}</h1>{BODY}</div>{FOOTER}",
+    "table": f"<table><tr><td><a href=/>Home</a></td><td><h1>{TITLE}</h1>{BODY}</td></tr></table>{FOOTER}",
+    "comments in the article's element": f"{MENU}<main><h1>{TITLE}</h1>{BODY}<ol class='commentlist'><li>{COMMENTS}</li></ol></main>{FOOTER}",
+}
+
+
+def test_other_layouts(spark, sf001):
+    labeller = page_text.train_labeller(spark.read.parquet(f"{sf001}/pages.parquet"))
+    pages = [f"<html><head><title>{TITLE}</title></head><body>{layout}</body></html>" for layout in LAYOUTS.values()]
+    assert dict(zip(LAYOUTS, page_text.main_texts(pages, labeller))) == dict.fromkeys(LAYOUTS, " ".join([TITLE, *STORY]))
+
+
+def test_pages_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "page_id long, html string")
+    assert page_text.extract_text(empty, page_text.train_labeller(empty)).count() == 0
+
+
 @pytest.mark.parametrize("page", ["<", "<a <b> c", "<script>x", "</p></p>text", "a &#x110000; b", "<!-- open", "<p class='a>b'>t</p>"])
 def test_broken_markup_never_raises(page):
     assert all(block.text for block in page_text.page_blocks(page))

@@ -32,9 +32,9 @@ from trendcast.llm.rows import with_text_columns
 #: Pages that the network learns from, chosen by a hash of their text, and the longest among them.
 SAMPLE_PAGES = 300
 SAMPLE_MAX_CHARS = 20_000
-PATH_BINS, WORD_BINS, HIDDEN = 256, 16, 16
+PATH_BINS, WORD_BINS, HIDDEN = 512, 16, 16
 STEPS, BATCH = 400, 24
-_BATCH_BLOCKS = 20_000
+_BATCH_BLOCKS = 10_000
 
 #: A tag none of whose attributes holds "<", and any tag.
 _PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/><]*+)((?:\"[^\"<]*+\"|'[^'<]*+'|[^'\"><])*+)>")
@@ -241,36 +241,61 @@ class Labeller:
 
 #: Made-up wrappers for training layouts: elements around the article, and around everything else.
 MAIN_PATHS = [("<article>",), ("<main>",), ("<main>", "<article>"), ("<div>", "content"), ("<div>", "post", "body"),
-              ("<div>", "entry", "content"), ("<section>", "article"), ("<div>", "main", "<article>"), ("<div>", "article", "text")]
+              ("<div>", "entry", "content"), ("<section>", "article"), ("<div>", "main", "<article>"), ("<div>", "article", "text"),
+              ("<div>", "story"), ("<div>", "hentry"), ("<div>", "main", "<section>")]
 OTHER_PATHS = [("<nav>",), ("<header>",), ("<footer>",), ("<aside>",), ("<form>",), ("<div>", "ad"), ("<div>", "ads", "banner"),
                ("<div>", "sidebar"), ("<div>", "menu"), ("<div>", "nav"), ("<div>", "cookie", "notice"), ("<div>", "notice"),
-               ("<section>", "comments"), ("<div>", "comment"), ("<div>", "comments"), ("<ol>", "comment", "list"),
                ("<div>", "related"), ("<div>", "share"), ("<div>", "newsletter"), ("<div>", "footer"), ("<div>", "header"),
-               ("<div>", "advert"), ("<div>", "promo"), ("<div>", "popup"), ("<ul>", "breadcrumb"), ("<div>", "subscribe")]
+               ("<div>", "advert"), ("<div>", "promo"), ("<div>", "popup"), ("<ul>", "breadcrumb"), ("<div>", "subscribe"),
+               ("<div>", "widget")]
+COMMENT_PATHS = [("<section>", "comments"), ("<div>", "comment"), ("<div>", "comments"), ("<ol>", "comment", "list"),
+                 ("<ol>", "commentlist"), ("<section>", "disqus", "thread"), ("<div>", "disqus", "thread"), ("<div>", "replies"),
+                 ("<div>", "discussion"), ("<div>", "respond")]
 _FRAME, _HEAD = ("<html>", "<body>"), ("<html>", "<head>", "<title>")
 
 
 def _made_page(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
-    """A page in a random layout, filled with given texts, and which of its blocks are main text."""
+    """A page in a random layout, filled with given texts, and which of its blocks are main text.
+
+    Many wrappers carry class words without a meaning, and in a third of the
+    pages the article has no other mark, so that text, links and position count too.
+    """
+    def pick(options: list) -> tuple[str, ...]:
+        return options[rng.integers(len(options))]
+
     def some(most: int) -> list[str]:
         return [texts[i] for i in rng.integers(0, len(texts), rng.integers(1, most + 1))]
 
-    def other() -> list[tuple[Block, int]]:
-        wrap = OTHER_PATHS[rng.integers(len(OTHER_PATHS))]
-        inner = [("<p>",), ("<ul>", "<li>"), ("<div>",), ("<h3>",), ()][rng.integers(5)]
-        outside = MAIN_PATHS[rng.integers(len(MAIN_PATHS))] if rng.random() < 0.1 else ()
-        linked = float(rng.random() < 0.4)
-        return [(Block((*_FRAME, *outside, *wrap, *inner), " ".join(t.split(" ")[:rng.integers(1, 60)]), linked), 0) for t in some(6)]
-
-    main = MAIN_PATHS[rng.integers(len(MAIN_PATHS))] if rng.random() < 0.6 else MAIN_PATHS[0]
-    article = [(Block((*_FRAME, *main, "<h1>"), " ".join(texts[0].split(" ")[:10]), 0.0), 1)] if rng.random() < 0.9 else []
+    def marked(path: tuple[str, ...], share: float = 0.4) -> tuple[str, ...]:
+        """``path``, often with a random class word."""
+        return (*path, "".join(map(chr, rng.integers(97, 123, rng.integers(1, 8))))) if rng.random() < share else path
+
+    unnamed = rng.random() < 0.35
+    frame = marked((*_FRAME, "<div>")) if rng.random() < 0.4 else _FRAME
+    main = marked(pick([("<div>",), ("<div>", "<div>"), ("<section>",), ("<table>", "<tr>", "<td>")]), 0.8) if unnamed else marked(
+        pick(MAIN_PATHS) if rng.random() < 0.6 else MAIN_PATHS[0])
+
+    def other(options: list = OTHER_PATHS) -> list[tuple[Block, int]]:
+        plain = unnamed and options is OTHER_PATHS and rng.random() < 0.4
+        wrap = marked(pick([("<div>",), ("<div>",), ("<table>", "<tr>", "<td>")]), 0.8) if plain else marked(pick(options))
+        inside = not plain and wrap[0] != "<header>" and rng.random() < (0.1 if options is OTHER_PATHS else 0.3)
+        inner = pick([("<p>",), ("<ul>", "<li>"), ("<div>",), ("<h3>",), ()])
+        linked = float(plain or rng.random() < 0.4 and options is OTHER_PATHS)
+        longest = 8 if plain else 60
+        return [(Block((*frame, *(main if inside else ()), *wrap, *inner), " ".join(t.split(" ")[:rng.integers(1, longest)]), linked), 0)
+                for t in some(6)]
+
+    title = (*pick([(), (), ("<header>",)]), *pick([("<h1>",), ("<h1>",), ("<h2>",)]))
+    article = [(Block((*frame, *main, *title), " ".join(texts[0].split(" ")[:rng.integers(2, 12)]), 0.0), 1)] if rng.random() < 0.9 else []
     for text in some(40 if rng.random() < 0.2 else 10):
         inner = [("<p>",), ("<p>", "<b>"), ("<div>",), ("<ul>", "<li>"), ("<h2>",), ("<blockquote>", "<p>"), ()][rng.choice(7, p=[.5, .2, .06, .06, .06, .06, .06])]
-        article.append((Block((*_FRAME, *main, *inner), text, float(rng.random() < 0.03)), 1))
+        article.append((Block((*frame, *main, *inner), text, float(rng.random() < 0.03)), 1))
     page = [(Block(_HEAD, texts[0], 0.0), 0)] if rng.random() < 0.9 else []
     for _ in range(rng.integers(0, 4)):
         page += other()
     page += article
+    if rng.random() < 0.4:
+        page += other(COMMENT_PATHS)
     for _ in range(rng.integers(0, 4)):
         page += other()
     blocks, labels = zip(*page)
