@@ -105,3 +105,14 @@ def test_groups_match_all_pairs(spark, monkeypatch):
     key = lambda row: tuple(-1 if x is None else x for x in row)
     assert sorted(map(tuple, embedding_groups.embedding_groups(frame).collect()), key=key) == sorted(want, key=key)
     assert embedding_groups.embedding_groups(frame.limit(0)).count() == 0
+
+
+def test_chunks_meet_once_without_copies(spark):
+    trees = spark.createDataFrame([(i // 4, i, bytes([i]), [[0, 1, 2], [0, 1], [0, 2]][i // 4]) for i in range(11)],
+                                  "pivot int, chunk int, tree binary, near array<int>")
+    pairs = embedding_groups._chunk_pairs(trees, 11)
+    found = sorted(tuple(sorted((r.tree[0], r.other_tree[0]))) for r in pairs.collect())
+    apart = lambda i, j: {i // 4, j // 4} == {1, 2}
+    assert found == [(i, j) for i in range(11) for j in range(i, 11) if not apart(i, j)]
+    # Trees are dealt once, by number, not once for each pair that they are in.
+    assert "CartesianProduct" in (plan := pairs._jdf.queryExecution().toString()) and "hashpartitioning" not in plan

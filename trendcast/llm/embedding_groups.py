@@ -7,6 +7,10 @@ levels with halving radii. Two trees are walked down together: a pair of nodes
 is dropped when the distance of their centres exceeds both covering radii plus
 the threshold. Surviving vectors are compared in double precision.
 
+Every chunk meets every other, but is stored once: tasks read the trees of two
+groups of chunks again instead of getting copies of their own. So disk use
+grows with the number of vectors, not with that of the pairs of chunks.
+
 Pivots that lie too far apart are pruned in the same way before any vector
 moves. Where vectors are spread so evenly that no bound prunes, the work grows
 with the square of their number.
@@ -30,6 +34,9 @@ from trendcast.sources.checkpoints import written
 COSINE = 0.9
 CHUNK = 4096
 MOST_PIVOTS = 1024
+#: Trees that a task holds at once, beside the one it compares them with.
+TREES_TOGETHER = 4
+LEAST_PARTS = 8
 #: Radii of the levels between the root, which covers everything, and the vectors themselves.
 RADII = (1.0, 0.5, 0.25)
 #: Allowance for rounding where distances are only used for pruning.
@@ -142,16 +149,34 @@ def _plant(rows: pd.DataFrame) -> pd.DataFrame:
     points = _unit(np.stack(rows["vector"].to_numpy()))
     file = io.BytesIO()
     np.savez(file, points=points, node=rows["node"].to_numpy(), copies=rows["copies"].to_numpy(), **build_tree(points))
-    return pd.DataFrame({"chunk": rows["chunk"].iloc[:1], "tree": [file.getvalue()]})
+    return rows[["pivot", "chunk"]].head(1).assign(tree=[file.getvalue()])
 
 
 def _compare(cosine: float):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        trees = [dict(np.load(io.BytesIO(tree))) for tree in rows["tree"]]
-        return block_links(trees[0], trees[-1], cosine)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                chunk, tree, other, other_tree = (column[i].as_py() for column in batch.columns)
+                a = dict(np.load(io.BytesIO(tree)))
+                b = a if chunk == other else dict(np.load(io.BytesIO(other_tree)))
+                yield pa.RecordBatch.from_pandas(block_links(a, b, cosine), preserve_index=False)
     return run
 
 
+def _chunk_pairs(trees: DataFrame, n_chunks: int) -> DataFrame:
+    """(chunk, tree, other, other_tree): each chunk with itself and, once, with each other one that may hold links.
+
+    ``near`` lists the pivots whose vectors may link with those of a chunk.
+    """
+    parts = min(n_chunks, max(LEAST_PARTS, -(-n_chunks // TREES_TOGETHER)))
+    dealt = trees.repartition(max(parts, 1))
+    others = dealt.select(F.col("chunk").alias("other"), F.col("tree").alias("other_tree"), F.col("pivot").alias("other_pivot"))
+    # Which of the two comes first alternates, so that all tasks get alike many pairs.
+    once = F.expr("chunk = other or (chunk < other) = ((chunk + other) % 2 = 1)")
+    pairs = dealt.join(others.hint("shuffle_replicate_nl"), once & F.array_contains("near", F.col("other_pivot")))
+    return pairs.select("chunk", "tree", "other", "other_tree")
+
+
 def embedding_groups(vectors: DataFrame, cosine: float = COSINE, id_column: str = "vec_id",
                      vector_column: str = "embedding") -> DataFrame:
     """(id, n_links, component_id): direct links of each vector and the smallest id it is connected to.
@@ -179,20 +204,20 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE, id_column: str
                                          f"node long, check long, copies long, vector {element}, pivot int, gap double"))
     # One row per pivot, of which there are MOST_PIVOTS at most.
     cells = {c.pivot: c for c in placed.groupBy("pivot").agg(F.count("*").alias("n"), F.max("gap").alias("reach")).collect()}
-    chunks = [(p, i) for p, c in sorted(cells.items()) for i in range(-(-c.n // CHUNK))]
-    first = {p: next(i for i, (q, _) in enumerate(chunks) if q == p) for p in cells}
+    layout, n_chunks = [], 0
     apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
     limit = np.sqrt(2 - 2 * cosine) + SLACK
-    partners = [(i, [j for j, (q, _) in enumerate(chunks) if apart[p, q] <= cells[p].reach + cells[q].reach + limit])
-                for i, (p, _) in enumerate(chunks)]
-    layout = spark.createDataFrame([(p, first[p], -(-c.n // CHUNK)) for p, c in cells.items()], "pivot int, first int, parts int")
-    trees = written(placed.join(F.broadcast(layout), "pivot")
+    for p, c in sorted(cells.items()):
+        near = [q for q in cells if apart[p, q] <= c.reach + cells[q].reach + limit]
+        layout.append((p, n_chunks, -(-c.n // CHUNK), near))
+        n_chunks += -(-c.n // CHUNK)
+    layout = F.broadcast(spark.createDataFrame(layout, "pivot int, first int, parts int, near array<int>"))
+    trees = written(placed.join(layout.drop("near"), "pivot")
                     .withColumn("chunk", (F.col("first") + F.pmod(F.xxhash64("node"), F.col("parts"))).cast("int"))
-                    .select("chunk", "node", "copies", "vector").groupBy("chunk").applyInPandas(_plant, "chunk int, tree binary"))
-    pairs = (trees.join(spark.createDataFrame(partners, "chunk int, others array<int>"), "chunk")
-             .select("chunk", "tree", F.explode("others").alias("other"))
-             .select(F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "tree"))
-    linked = written(pairs.groupBy("low", "high").applyInPandas(_compare(cosine), "node long, n_links long, root long"))
+                    .select("pivot", "chunk", "node", "copies", "vector").groupBy("chunk")
+                    .applyInPandas(_plant, "pivot int, chunk int, tree binary"))
+    pairs = _chunk_pairs(trees.join(layout.select("pivot", "near"), "pivot"), n_chunks)
+    linked = written(pairs.mapInArrow(_compare(cosine), "node long, n_links long, root long"))
     groups = components(linked.select("node", "root")).toDF("node", "component")
     counts = linked.groupBy("node").agg(F.sum("n_links").alias("others"))
     nodes = (distinct.select("node", "check", "copies").join(counts, "node", "left").join(groups, "node", "left")
