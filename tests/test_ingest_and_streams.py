@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_rows
 from trendcast.operators.cleaning import clean, rejected
 from trendcast.operators.revisions import current_values
+from trendcast.plans import groups, releases, series
 from trendcast.plans.common import observations
 from trendcast.sources.ingest import clean_table, ingest_releases, ledger, quarantine_table
 from trendcast.sources.observations import read_table
@@ -97,3 +99,26 @@ def test_stream_over_csv_release_files(spark, sf0001):
                            if t == "string" else F.col(c) for c, t in df.dtypes])
     assert_same_rows(_rows(jobs.read_appended(spark, out, "clean")), _rows(clean(blank_to_null(obs))))
     assert_same_rows(_rows(jobs.read_appended(spark, out, "quarantine")), _rows(rejected(blank_to_null(obs))))
+
+
+# Each stream next to the query that computes its table from all lines at once.
+STREAMS = {
+    "yearly_mean": (jobs.start_yearly_mean_stream, series.yearly_mean),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_batches_go_on_from_written_tables(spark, sf0001, name):
+    start, whole = STREAMS[name]
+    order = [r[0] for r in read_table(spark, sf0001, "releases").orderBy("published_at").select("release_id").collect()]
+    root = tempfile.mkdtemp(prefix="totals-")
+    landing, out, checkpoint = (os.path.join(root, x) for x in ("landing", "out", "checkpoint"))
+    for arrived in (order[:2], order[2:]):
+        _land(spark, observations(spark, sf0001), landing, arrived)
+        start(jobs.read_release_stream(spark, landing, files_per_batch=1), out, checkpoint).awaitTermination()
+    found = jobs.read_current(spark, out) if name == "current" else jobs.read_summary(spark, out, name)
+    want = whole(spark, sf0001)
+    assert found.columns == want.columns
+    assert_same_rows(_rows(found), _rows(want), rel=1e-9)
+    # Groups held by the stream itself would cost every batch a file per shuffle partition.
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
