@@ -104,6 +104,7 @@ def test_stream_over_csv_release_files(spark, sf0001):
 # Each stream next to the query that computes its table from all lines at once.
 STREAMS = {
     "yearly_mean": (jobs.start_yearly_mean_stream, series.yearly_mean),
+    "current": (jobs.start_current_stream, releases.current_observations),
 }
 
 
