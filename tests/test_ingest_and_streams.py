@@ -105,6 +105,7 @@ def test_stream_over_csv_release_files(spark, sf0001):
 STREAMS = {
     "yearly_mean": (jobs.start_yearly_mean_stream, series.yearly_mean),
     "current": (jobs.start_current_stream, releases.current_observations),
+    "group_support": (jobs.start_group_support_stream, series.group_support),
 }
 
 
