@@ -106,6 +106,7 @@ STREAMS = {
     "yearly_mean": (jobs.start_yearly_mean_stream, series.yearly_mean),
     "current": (jobs.start_current_stream, releases.current_observations),
     "group_support": (jobs.start_group_support_stream, series.group_support),
+    "location_forecast": (jobs.start_location_forecast_stream, groups.location_forecast),
 }
 
 
