@@ -107,6 +107,7 @@ STREAMS = {
     "current": (jobs.start_current_stream, releases.current_observations),
     "group_support": (jobs.start_group_support_stream, series.group_support),
     "location_forecast": (jobs.start_location_forecast_stream, groups.location_forecast),
+    "location_ranking": (jobs.start_location_ranking_stream, series.location_ranking),
 }
 
 
