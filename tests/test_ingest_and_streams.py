@@ -108,6 +108,7 @@ STREAMS = {
     "group_support": (jobs.start_group_support_stream, series.group_support),
     "location_forecast": (jobs.start_location_forecast_stream, groups.location_forecast),
     "location_ranking": (jobs.start_location_ranking_stream, series.location_ranking),
+    "release_quality": (jobs.start_release_quality_stream, releases.release_quality),
 }
 
 
