@@ -26,7 +26,9 @@ def rolling_forecasts(series: DataFrame, keys: Sequence[str], period: str, y: st
     """
     first, last = origins
     origin = F.explode(F.sequence(F.greatest(F.lit(first), F.least(F.col(period) - window, F.lit(first))), F.lit(last)))
-    rows = series.repartition(*keys).select(*keys, F.col(period).alias("year"), F.col(y).alias("observed"), origin.alias("origin"))
+    # A fixed number of parts: by their size before rows are repeated, far too many would be joined into one.
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = series.repartition(parts, *keys).select(*keys, F.col(period).alias("year"), F.col(y).alias("observed"), origin.alias("origin"))
     rows = rows.where(F.col("year") >= F.col("origin") - window)
     line = Window.partitionBy(*keys, "origin")
     train = F.col("year") <= F.col("origin")
@@ -52,7 +54,7 @@ def covering_widths(errors: DataFrame, keys: Sequence[str], error: str, percent:
     ranges = errors.groupBy(*keys).agg(F.count(error).alias("n_errors"),
                                        F.percentile_approx(error, around, int(1 / RANK_ERROR)).alias("_range"))
     # One row per group.
-    placed = errors.join(ranges, list(keys)).where(F.col(error) <= F.col("_range")[1])
+    placed = errors.join(F.broadcast(ranges), list(keys)).where(F.col(error) <= F.col("_range")[1])
     below = F.col(error) < F.col("_range")[0]
     counts = placed.groupBy(*keys, "n_errors", F.when(~below, F.col(error)).alias("width")).agg(F.count(F.lit(1)).alias("_n"))
     upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy(F.asc_nulls_first("width")))
