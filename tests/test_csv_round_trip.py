@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import tempfile
 
-from trendcast.sources.observations import OBSERVATION_SCHEMA, read_csv, write_csv
+from trendcast.sources.observations import OBSERVATION_SCHEMA, read_csv, read_table, write_csv
 
 
 def _line(**values):
@@ -75,3 +76,11 @@ def test_header_names_in_snake_case():
         "Y_lat": "y_lat", "X_lon": "x_lon", "location_abbr": "location_abbr", " Note ": "note",
     }
     assert {k: snake_case(k) for k in cases} == cases
+
+
+def test_compressed_files_read_the_same(spark, sf0001):
+    lines = read_table(spark, sf0001, "observations").limit(500).cache()
+    folder = tempfile.mkdtemp(prefix="csv-gzip-")
+    write_csv(lines, folder, compression="gzip")
+    assert [f for f in os.listdir(folder) if f.endswith(".csv.gz")] and not [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert read_csv(spark, folder, OBSERVATION_SCHEMA).exceptAll(lines.replace("", None)).count() == 0

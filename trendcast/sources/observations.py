@@ -123,6 +123,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Write header CSV files of bounded size into a folder, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_per_file).csv(path)
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000, compression: str = "none") -> None:
+    """Write header CSV files of bounded size into a folder, replacing what was there.
+
+    With ``compression`` (``gzip``, say) they take a fraction of the space; the readers here read them as they are.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("compression", compression).option("maxRecordsPerFile", rows_per_file).csv(path)
