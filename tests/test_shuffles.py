@@ -16,3 +16,7 @@ def test_lines_are_fitted_in_as_many_parts_as_repeated_rows_are_worth(spark):
     series = spark.createDataFrame([(1, year, float(year)) for year in range(2000, 2021)], "place long, year int, value double")
     lines = rolling_forecasts(series, ["place"], "year", "value", (2010, 2020), 10, 5)
     assert "REPARTITION_BY_NUM" in _plan(lines) and "REPARTITION_BY_COL" not in _plan(lines)
+
+
+def test_panel_features_are_computed_once(spark, sf0001):
+    assert "Window" not in _plan(selection.panel_forecast(spark, sf0001))

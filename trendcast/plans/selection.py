@@ -25,6 +25,7 @@ from trendcast.plans.common import (
 )
 from trendcast.plans.releases import CURRENT_CTE
 from trendcast.plans.weighted import ADJUSTED
+from trendcast.sources.checkpoints import written
 from trendcast.sources.sinks import write_tables
 
 PANEL_TRAIN = (2010, 2019)
@@ -46,7 +47,8 @@ def panel_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = N
     """
     cells = current_values(observations(spark, data_dir)).where(F.col("value").isNotNull()).select(*CELL, "value")
     group = [c for c in CELL if c not in ("location_id", "year")]
-    features = panel_features(cells, "location_id", group, "year", "value", PANEL_TRAIN, PANEL_TARGET)
+    # Training and scoring both read the features.
+    features = written(panel_features(cells, "location_id", group, "year", "value", PANEL_TRAIN, PANEL_TARGET))
     folder = model_dir or scratch_dir(spark, "panel-model")
     train_panel(features).write().save(folder)
     scored = predict_panel(PipelineModel.load(folder), features.where(F.col("year") == PANEL_TARGET))
