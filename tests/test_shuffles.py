@@ -20,3 +20,7 @@ def test_lines_are_fitted_in_as_many_parts_as_repeated_rows_are_worth(spark):
 
 def test_panel_features_are_computed_once(spark, sf0001):
     assert "Window" not in _plan(selection.panel_forecast(spark, sf0001))
+
+
+def test_versions_deal_lines_once(spark, sf0001):
+    assert _plan(value_versions(observations(spark, sf0001))).count("Exchange hashpartitioning") == 1

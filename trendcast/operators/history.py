@@ -21,11 +21,13 @@ from trendcast.operators.revisions import CELL, clean_value, with_cells
 def value_versions(lines: DataFrame) -> DataFrame:
     """One row per version: the cell, ``version``, ``data_value``, ``valid_from`` and ``valid_to``.
 
-    Lines are first reduced to one row per cell and publication time, so a
-    cell that is sent very often meets in one task only once per release.
-    ``valid_to`` is NULL for the version that is current now.
+    Lines are dealt by cell once, for both steps: reduced to one row per cell
+    and publication time, then put in order. So a task sorts a share of the
+    cells, however large the files are. ``valid_to`` is NULL for the version
+    that is current now.
     """
-    texts = with_cells(lines).groupBy(*CELL, "published_at").agg(
+    dealt = with_cells(lines).select(*CELL, "published_at", "data_value").repartition(*CELL)
+    texts = dealt.groupBy(*CELL, "published_at").agg(
         F.max("data_value").alias("data_value"))
     by_time = Window.partitionBy(*CELL).orderBy("published_at")
     starts = texts.withColumns({
