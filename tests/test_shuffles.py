@@ -24,3 +24,8 @@ def test_panel_features_are_computed_once(spark, sf0001):
 
 def test_versions_deal_lines_once(spark, sf0001):
     assert _plan(value_versions(observations(spark, sf0001))).count("Exchange hashpartitioning") == 1
+
+
+def test_replayed_forecasts_deal_lines_once(spark, sf0001):
+    plan = _plan(history.vintage_backtest(spark, sf0001))
+    assert plan.count("Exchange hashpartitioning(location_id") == 1
