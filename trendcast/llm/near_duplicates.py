@@ -251,7 +251,7 @@ def _links(spark: SparkSession, members: DataFrame, texts: DataFrame, size: int,
     for turn in range(1, STAR_TURNS + 1):
         labels = components(links).toDF("node", "label")
         placed = (members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-                  .coalesce(members.rdd.getNumPartitions()))
+                  .coalesce(max(members.rdd.getNumPartitions(), 1)))
         pick = F.xxhash64("node", F.lit(turn))
         several = (placed.groupBy("signature").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                                    F.min_by(F.struct("node", "label"), pick).alias("hub"))
