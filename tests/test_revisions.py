@@ -66,6 +66,16 @@ def test_duplicate_lines(lines):
     assert got == [(2, 5, 4, 1)]
 
 
+def test_duplicate_lines_compares_each_column(spark):
+    rows = [
+        (1, "ab", "c", 0.0), (1, "a", "bc", 0.0), (1, "", None, 0.0), (1, None, "", 0.0), (1, None, None, 0.0), (1, "ab", "c", 1.0),
+        (2, None, "x", -0.0), (2, None, "x", 0.0), (2, "x", None, 0.0), (2, "y", "z", float("nan")), (2, "y", "z", float("nan")),
+        (None, "a", "b", None), (None, "a", "b", None),
+    ]
+    found = revisions.duplicate_lines(spark.createDataFrame(rows, "release_id long, a string, b string, x double"))
+    assert {tuple(r) for r in found.collect()} == {(2, 5, 3, 2), (None, 2, 1, 1)}
+
+
 def test_upsert_current_table(spark, lines):
     import tempfile
 

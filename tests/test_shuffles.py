@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from trendcast.operators import revisions
 from trendcast.operators.calibration import rolling_forecasts
 from trendcast.operators.history import value_versions
 from trendcast.plans import history, selection
@@ -29,3 +34,11 @@ def test_versions_deal_lines_once(spark, sf0001):
 def test_replayed_forecasts_deal_lines_once(spark, sf0001):
     plan = _plan(history.vintage_backtest(spark, sf0001))
     assert plan.count("Exchange hashpartitioning(location_id") == 1
+
+
+@pytest.mark.parametrize("query", [revisions.duplicate_lines])
+def test_parts_grow_with_the_lines(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(revisions, "PART_LINES", 100)
+    lines = observations(spark, sf0001)
+    first = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", _plan(query(lines)))
+    assert first == [str(lines.count() // 100 + 1)]

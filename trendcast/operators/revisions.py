@@ -10,7 +10,9 @@ no cell and no release is ever gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendcast.functions.parsing import is_finite, parse_period, parse_rate
@@ -23,6 +25,8 @@ CELL = (
     "stratification2",
     "data_value_type",
 )
+#: Lines that one task is to put in order.
+PART_LINES = 2_000_000
 
 
 def with_cells(df: DataFrame, period: str = "year") -> DataFrame:
@@ -113,17 +117,37 @@ def revision_changes(df: DataFrame) -> DataFrame:
     )
 
 
+def deal_lines(lines: DataFrame, n_lines: int, *keys: str) -> DataFrame:
+    """Lines dealt by ``keys`` into parts of about ``PART_LINES`` lines, however many there are."""
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(max(parts, n_lines // PART_LINES + 1), *keys)
+
+
+def text_digest(columns: Sequence[str]) -> "F.Column":
+    """SHA-256 of text columns with their lengths before them, so that only equal texts in equal places agree."""
+    lengths = [F.coalesce(F.octet_length(F.col(c)), F.lit(-1)).cast("string") for c in columns]
+    texts = F.concat_ws("", F.concat_ws(",", *lengths), F.lit(";"), *map(F.col, columns))
+    return F.unhex(F.sha2(texts.cast("binary"), 256))
+
+
 def duplicate_lines(df: DataFrame, release: str = "release_id") -> DataFrame:
     """Per release holding repeats: all lines, distinct lines and the extra ones.
 
     Lines are identical when every column is equal, NULL equal to NULL. The
-    first grouping is on all columns, which spreads even a huge release over
-    all reducers.
+    text columns, most of a line, are compared by their SHA-256 digest. Lines
+    are dealt by what is compared, which spreads even a huge release over many
+    tasks, and the first of each set of identical lines is counted as distinct.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_release = distinct.groupBy(release).agg(
-        F.sum("_copies").cast("bigint").alias("n_lines"),
-        F.count(F.lit(1)).alias("n_distinct"),
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    others = [c for c, kind in df.dtypes if kind != "string" and c != release]
+    lines = df.select(text_digest(texts).alias("_texts"), release, *others)
+    copies = Window.partitionBy(*lines.columns).orderBy(release)
+    # Dealing by whole numbers and texts is enough for the window, which would deal anew by fractions.
+    whole = [c for c, kind in lines.dtypes if kind not in ("float", "double")]
+    marked = deal_lines(lines, df.count(), *whole).select(release, (F.row_number().over(copies) == 1).alias("_first"))
+    per_release = marked.groupBy(release).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("_first").alias("n_distinct"),
     )
     return per_release.where(F.col("n_lines") > F.col("n_distinct")).select(
         release, "n_lines", "n_distinct", (F.col("n_lines") - F.col("n_distinct")).alias("n_extra")
