@@ -36,7 +36,7 @@ def test_replayed_forecasts_deal_lines_once(spark, sf0001):
     assert plan.count("Exchange hashpartitioning(location_id") == 1
 
 
-@pytest.mark.parametrize("query", [revisions.duplicate_lines])
+@pytest.mark.parametrize("query", [value_versions, revisions.duplicate_lines])
 def test_parts_grow_with_the_lines(spark, sf0001, monkeypatch, query):
     monkeypatch.setattr(revisions, "PART_LINES", 100)
     lines = observations(spark, sf0001)

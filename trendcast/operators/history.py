@@ -15,20 +15,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendcast.operators.revisions import CELL, clean_value, with_cells
+from trendcast.operators.revisions import CELL, clean_value, deal_lines, with_cells
 
 
 def value_versions(lines: DataFrame) -> DataFrame:
     """One row per version: the cell, ``version``, ``data_value``, ``valid_from`` and ``valid_to``.
 
-    Lines are dealt by cell once, for both steps: reduced to one row per cell
-    and publication time, then put in order. So a task sorts a share of the
-    cells, however large the files are. ``valid_to`` is NULL for the version
-    that is current now.
+    Lines are dealt by cell and put in order once, for all steps. The number of
+    parts grows with the lines, so a task sorts about as many however large the
+    files are. ``valid_to`` is NULL for the version that is current now.
     """
-    dealt = with_cells(lines).select(*CELL, "published_at", "data_value").repartition(*CELL)
-    texts = dealt.groupBy(*CELL, "published_at").agg(
-        F.max("data_value").alias("data_value"))
+    dealt = deal_lines(with_cells(lines).select(*CELL, "published_at", "data_value"), lines.count(), *CELL)
+    by_text = Window.partitionBy(*CELL).orderBy("published_at", "data_value")
+    # The next line's time is in a struct to tell a NULL time from the end of the cell.
+    after = F.lead(F.struct("published_at")).over(by_text)
+    texts = dealt.withColumn("_more", after.eqNullSafe(F.struct("published_at"))).where(~F.col("_more"))
     by_time = Window.partitionBy(*CELL).orderBy("published_at")
     starts = texts.withColumns({
         "_first": F.row_number().over(by_time) == 1,
