@@ -11,14 +11,16 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendcast.llm import byte_bpe, line_dedup, near_duplicates, quality, repeated_passages, source_mix, token_files, toxicity
+from trendcast.llm import byte_bpe, line_dedup, near_duplicates, pieces, quality, repeated_passages, source_mix, token_files, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row int, size string, node string"
@@ -120,6 +122,21 @@ def test_encoding_matches_the_tokenizer_library(docs, empty):
     assert byte_bpe.encode_documents(empty, ranks).count() == 0
 
 
+def test_new_pieces_are_encoded_together_and_only_once():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    chosen, calls, bulk = random.Random(3), [], byte_bpe.BulkEncoder(ranks)
+    # Made-up texts: words, marks and all kinds of white space in any order.
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u2003", "\u3000", "\u201ca", "\u0301", "日本", "'s", "'re", "19", "the", "ering", "...", "Qz", "x" * 70]
+    texts = ["".join(chosen.choices(parts, k=chosen.randrange(25))) for _ in range(3000)] + ["", None]
+    known = pieces.KnownPieces(lambda new: calls.append(new) or bulk.encode(new))
+    for _ in range(2):
+        found = [ids for run in pieces.text_ids(pa.array(texts), regex.compile(byte_bpe.SPLIT).findall, known) for ids in run.to_pylist()]
+        assert found == [library.encode_ordinary(text or "") for text in texts]
+    short = [piece for new in calls for piece in new if len(piece) <= 64]
+    assert len(calls) == 2 and len(short) == len(set(short)) > 500
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text("abtheions ", max_size=80), st.text("thes ing", max_size=10), st.integers(0, 80), st.integers(0, 10))
 def test_appends_and_edits_agree_with_encoding_anew(text, new, start, length):

@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendcast.llm.pieces import KnownPieces, text_ids
 from trendcast.llm.rows import with_text_columns
 
 #: How the vocabulary's texts are split before encoding; each match is encoded by itself.
@@ -29,6 +30,8 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Entries of each of the two generations of a cache.
 _CACHE = 120_000
 _NO_RANK = 1 << 62
+#: Pieces of up to so many bytes are encoded together, so many at a time.
+_SHORT, _TOGETHER = 64, 40_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -158,33 +161,150 @@ class PrefixEncoder:
         return [self.ranks[piece]] if piece in self.ranks else self.tokens(self.extend(piece, []))
 
 
-class _Pieces(_Cache):
-    """Token ids of each piece as little-endian 32-bit integers, encoded at first use."""
+class _Numbers:
+    """A hash table from whole numbers to whole numbers from 0, searched for many keys at once."""
+
+    def __init__(self, entries: dict[int, int]):
+        bits = max(len(entries), 1).bit_length() + 2
+        self.shift, self.keys, self.values = np.uint64(64 - bits), np.full(1 << bits, -1), np.full(1 << bits, -1, np.int32)
+        keys, values = np.fromiter(entries.keys(), np.int64), np.fromiter(entries.values(), np.int32)
+        at = self._places(keys)
+        while len(keys):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[free]
+            put = self.keys[at] == keys
+            self.values[at[put]] = values[put]
+            keys, values, at = keys[~put], values[~put], (at[~put] + 1) % len(self.keys)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, -1 for unknown ones."""
+        at = self._places(keys)
+        met = self.keys[at]
+        found = self.values[at]
+        unsure = np.flatnonzero(met != keys)
+        found[unsure] = -1
+        unsure = unsure[met[unsure] >= 0]
+        while len(unsure):
+            at[unsure] = (at[unsure] + 1) % len(self.keys)
+            met = self.keys[at[unsure]]
+            same = met == keys[unsure]
+            found[unsure[same]] = self.values[at[unsure[same]]]
+            unsure = unsure[~same & (met >= 0)]
+        return found
 
-    def __init__(self, encoder: PrefixEncoder):
-        super().__init__()
-        self.encoder = encoder
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.recall(piece)
-        if ids is None:
-            ids = np.array(self.encoder.encode(piece.encode()), np.int32).tobytes()
-            if len(piece) <= 64:  # long pieces are rare and seldom come back
-                self.keep(piece, ids)
-        return ids
+class BulkEncoder:
+    """The prefix encoding of many short pieces at once, a step for all prefixes of equal length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.single = PrefixEncoder(ranks)
+        halves = {token: self.single.halves(token) for token in ranks}
+        #: Whether ranks alone tell when each token is joined.
+        self.regular = None not in halves.values() and len(set(ranks.values())) == len(ranks)
+        if not self.regular:
+            return
+        self.size = max(ranks.values(), default=0) + 1
+        self.left, self.right, self.length = np.full((3, self.size), -1, np.int32)
+        nodes, edges, joins = {b"": 0}, {}, {}
+        for token, rank in ranks.items():
+            self.length[rank] = len(token)
+            if halves[token]:
+                self.left[rank], self.right[rank] = map(ranks.__getitem__, halves[token])
+            for end in range(1, len(token) + 1):
+                if token[:end] not in nodes:
+                    nodes[token[:end]] = len(nodes)
+                    edges[nodes[token[:end - 1]] << 8 | token[end - 1]] = nodes[token[:end]]
+                if token[:end] in ranks and token[end:] in ranks:
+                    joins[ranks[token[:end]] * self.size + ranks[token[end:]]] = rank
+        self.edges, self.joins = _Numbers(edges), _Numbers(joins)
+        self.token = np.array([ranks.get(prefix, -1) for prefix in nodes], np.int32)
+
+    def _stay_apart(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For each pair of tokens what ``PrefixEncoder._stay_apart`` tells."""
+        apart, pair, limit = np.zeros(len(first), bool), np.arange(len(first)), np.full(len(first), self.size + 1)
+        while len(pair):
+            joined = self.joins.find(first * np.int64(self.size) + second)
+            parts, others = self.right[first], self.left[second]
+            free = (joined < 0) | (joined >= limit)
+            done = (parts < 0) & (others < 0)
+            apart[pair[free & done]] = True
+            go = np.flatnonzero(free & ~done)
+            pair, first, second, parts, others = pair[go], first[go], second[go], parts[go], others[go]
+            later = (others >= 0) & ((parts < 0) | (second >= first))
+            limit = np.where(later, second + 1, first)
+            first, second = np.where(later, first, parts), np.where(later, others, second)
+        return apart
+
+    def _tokens_within(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and rank of every token that stands anywhere; ``room`` is how far each byte is from its piece's end."""
+        at, node, starts, tokens = np.arange(len(data)), np.zeros(len(data), np.int64), [], []
+        for step in range(int(room.max(initial=0))):
+            node = self.edges.find(node << 8 | data[at + step]).astype(np.int64)
+            on = node >= 0
+            at, node = at[on], node[on]
+            token = self.token[node]
+            starts.append(at[token >= 0])
+            tokens.append(token[token >= 0])
+            more = room[at] > step + 1
+            at, node = at[more], node[more]
+        return np.concatenate([*starts, np.zeros(0, np.int64)]), np.concatenate([*tokens, np.zeros(0, np.int32)])
+
+    def _encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data, ends = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes)
+        begin = np.repeat(ends - sizes, sizes)
+        starts, tokens = self._tokens_within(data, np.repeat(ends, sizes) - np.arange(len(data)))
+        stops = starts + self.length[tokens]
+        prefix = stops - begin[starts]
+        order = np.argsort(prefix.astype(np.int16), kind="stable")
+        last = np.full(len(data), -1, np.int32)
+        for group in np.split(order, np.cumsum(np.bincount(prefix))[:-1]):
+            start, token = starts[group], tokens[group]
+            valid = start == begin[start]
+            inner = np.flatnonzero(~valid)
+            valid[inner] = self._stay_apart(last[start[inner] - 1], token[inner])
+            last[stops[group[valid]] - 1] = token[valid]
+        if (last < 0).any():
+            raise ValueError(f"byte {data[last.argmin()]} has no token")
+        used, at, floor = np.zeros(len(data), bool), ends[sizes > 0] - 1, (ends - sizes)[sizes > 0]
+        while len(at):
+            used[at] = True
+            at = at - self.length[last[at]]
+            at, floor = at[at >= floor], floor[at >= floor]
+        ids, until = last[used].astype("<i4").tobytes(), (4 * np.append(0, np.cumsum(used))[np.append(0, ends)]).tolist()
+        return [ids[a:b] for a, b in zip(until, until[1:])]
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece as little-endian 32-bit integers."""
+        coded = [piece.encode() for piece in pieces]
+        short = [at for at, piece in enumerate(coded) if self.regular and len(piece) <= _SHORT]
+        found: list[bytes] = [b""] * len(coded)
+        for first in range(0, len(short), _TOGETHER):
+            some = short[first:first + _TOGETHER]
+            for at, ids in zip(some, self._encode_short([coded[at] for at in some])):
+                found[at] = ids
+        for at in set(range(len(coded))).difference(short):
+            found[at] = np.array(self.single.encode(coded[at]), "<i4").tobytes()
+        return found
 
 
-def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
-    """A function from a text to its token ids, as little-endian 32-bit integers."""
-    pieces, split = _Pieces(PrefixEncoder(ranks)), regex.compile(SPLIT)
-    return lambda text: b"".join(map(pieces.__getitem__, split.findall(text)))
+def text_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from an array of texts to their token ids."""
+    known, split = KnownPieces(BulkEncoder(ranks).encode), regex.compile(SPLIT).findall
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *text_ids(texts, split, known)])
+    return encode
 
 
 #: The encoder that this Python worker used last, with the pieces it has met, kept from task to task.
-_last_used: dict[str, Callable[[str], bytes]] = {}
+_last_used: dict[str, Callable[[pa.Array], pa.ListArray]] = {}
 
 
-def _kept_encoder(name: str, ranks: dict[bytes, int]) -> Callable[[str], bytes]:
+def _kept_encoder(name: str, ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.ListArray]:
     """The worker's encoder for the ranks that ``name`` stands for."""
     if name not in _last_used:
         _last_used.clear()
@@ -192,12 +312,6 @@ def _kept_encoder(name: str, ranks: dict[bytes, int]) -> Callable[[str], bytes]:
     return _last_used[name]
 
 
-def _lists(encoded: list[bytes]) -> pa.Array:
-    ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
-    values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
-
-
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text",
                      keep: list[str] | None = None) -> DataFrame:
     """(row, ids): the token ids of every whole text; NULL and empty texts have none.
@@ -209,13 +323,21 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int], text_column: str
 
     def make():
         encode = _kept_encoder(name, shared.value)
-        return lambda texts: [_lists([encode(t.as_py() or "") for t in texts])]
+        return lambda texts: [encode(texts)]
     return with_text_columns(docs, text_column, make, "ids array<int>", keep)
 
 
 def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
-    token = {rank: token for token, rank in ranks.items()}.__getitem__
-    return lambda lists: pa.array([b"".join(map(token, ids.values.to_numpy().tolist())) for ids in lists], pa.binary())
+    tokens = [b""] * (max(ranks.values(), default=0) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    table = pa.array(tokens, pa.large_binary())
+
+    def decode(lists: pa.Array) -> pa.Array:
+        _, places, data = table.take(lists.flatten()).buffers()
+        ends = np.frombuffer(places, np.int64)[np.append(0, np.cumsum(lists.value_lengths()))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends), data]).cast(pa.binary())
+    return decode
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -238,7 +360,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_column: str
         encode, decode = _kept_encoder(name, shared.value), _decoder(shared.value)
 
         def run(texts: pa.Array) -> list[pa.Array]:
-            ids = _lists([encode(t.as_py() or "") for t in texts])
+            ids = encode(texts)
             return [ids, decode(ids)]
         return run
     return with_text_columns(docs, text_column, make, "ids array<int>, decoded binary", keep)
