@@ -129,9 +129,10 @@ def test_new_pieces_are_encoded_together_and_only_once():
     # Made-up texts: words, marks and all kinds of white space in any order.
     parts = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u2003", "\u3000", "\u201ca", "\u0301", "日本", "'s", "'re", "19", "the", "ering", "...", "Qz", "x" * 70]
     texts = ["".join(chosen.choices(parts, k=chosen.randrange(25))) for _ in range(3000)] + ["", None]
+    split = pieces.split_each(regex.compile(byte_bpe.SPLIT).findall)
     known = pieces.KnownPieces(lambda new: calls.append(new) or bulk.encode(new))
     for _ in range(2):
-        found = [ids for run in pieces.text_ids(pa.array(texts), regex.compile(byte_bpe.SPLIT).findall, known) for ids in run.to_pylist()]
+        found = [ids for run in pieces.text_ids(pa.array(texts), split, known) for ids in run.to_pylist()]
         assert found == [library.encode_ordinary(text or "") for text in texts]
     short = [piece for new in calls for piece in new if len(piece) <= 64]
     assert len(calls) == 2 and len(short) == len(set(short)) > 500
@@ -167,6 +168,20 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.read_token_files(spark, f"{path}-empty", nothing).count() == 0
 
 
+def test_words_that_differ_in_case_and_marks_share_their_pieces():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = file.read()
+    encoder, library, chosen = token_files._Encoder(definition), Tokenizer.from_str(definition), random.Random(5)
+    # Made-up texts: every Latin-1 character, joining marks, other scripts and added tokens in any order.
+    parts = [*map(chr, range(256)), *"   ", "\u030c", "J\u030c", "\u03a3", "\u0130", "日本", "'S", "'re", "The", "ering", "<|endoftext|>", "\u2003"]
+    texts = ["".join(chosen.choices(parts, k=chosen.randrange(40))) for _ in range(4000)] + ["", None]
+    want = [np.array(x.ids + [1], "<u4").tobytes() for x in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert list(encoder.tokens(pa.array(texts))) == want
+    met = len(encoder.known.recent)
+    list(encoder.tokens(pa.array(["Qzvx qzvx, QZVX! (qzvx)"])))
+    assert len(encoder.known.recent.keys() & {"qzvx"}) == 1 and len(encoder.known.recent) <= met + 5
+
+
 @pytest.mark.parametrize("size", [0, 1, 1023, 1025, 200_000])
 def test_blocks_decode_from_any_checkpoint(size):
     ids = np.random.default_rng(size).zipf(1.3, size) % 500

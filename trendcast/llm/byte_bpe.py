@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendcast.llm.pieces import KnownPieces, text_ids
+from trendcast.llm.pieces import KnownPieces, split_each, text_ids
 from trendcast.llm.rows import with_text_columns
 
 #: How the vocabulary's texts are split before encoding; each match is encoded by itself.
@@ -293,7 +293,7 @@ class BulkEncoder:
 
 def text_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.ListArray]:
     """A function from an array of texts to their token ids."""
-    known, split = KnownPieces(BulkEncoder(ranks).encode), regex.compile(SPLIT).findall
+    known, split = KnownPieces(BulkEncoder(ranks).encode), split_each(regex.compile(SPLIT).findall)
 
     def encode(texts: pa.Array) -> pa.ListArray:
         return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *text_ids(texts, split, known)])

@@ -15,7 +15,7 @@ import pyarrow as pa
 from trendcast.llm.words import chunks, text_buffers
 
 #: Pieces remembered in each of the two generations.
-_KNOWN = 150_000
+_KNOWN = 200_000
 #: Longer pieces are rare and seldom come back.
 _LONGEST_KNOWN = 64
 #: Bytes of text whose words are looked up together.
@@ -36,15 +36,17 @@ class KnownPieces:
         self.older: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> list[bytes]:
-        different = set(pieces)
-        wanted = different - self.recent.keys()
+        found = list(map(self.recent.get, pieces))
+        wanted = {piece for piece, ids in zip(pieces, found) if ids is None}
+        if not wanted:
+            return found
         if len(self.recent) + len(wanted) > _KNOWN and self.recent:
-            self.recent, self.older, wanted = {}, self.recent, different
+            self.recent, self.older = {}, self.recent
         again = wanted & self.older.keys()
         self.recent.update((piece, self.older.pop(piece)) for piece in again)
         new = list(wanted - again)
         self.recent.update(zip(new, self.encode(new), strict=True))
-        found = list(map(self.recent.__getitem__, pieces))
+        found = [self.recent[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
         for piece in new:
             if len(piece) > _LONGEST_KNOWN:
                 del self.recent[piece]
@@ -65,19 +67,27 @@ def _words(bounds: np.ndarray, data: np.ndarray) -> tuple[pa.DictionaryArray, np
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def text_ids(texts: pa.Array, split: Callable[[str], list[str]], known: KnownPieces) -> Iterator[pa.ListArray]:
+def split_each(find: Callable[[str], list[str]]) -> Callable[[pa.StringArray], tuple[list[str], np.ndarray]]:
+    """A split for ``text_ids`` from a function that gives the pieces of one word."""
+    def split(words: pa.StringArray) -> tuple[list[str], np.ndarray]:
+        found = list(map(find, words.to_numpy(zero_copy_only=False)))
+        return list(chain.from_iterable(found)), np.cumsum(list(map(len, found)), dtype=np.int64)
+    return split
+
+
+def text_ids(texts: pa.Array, split: Callable[[pa.StringArray], tuple[list[str], np.ndarray]], known: KnownPieces) -> Iterator[pa.ListArray]:
     """Token ids of every text, NULL and empty texts having none, in one array per run of texts.
 
-    ``split`` gives the pieces of a word; cutting a text where its words begin
-    must not change its ids.
+    ``split`` gives the pieces of all words and where those of each word end;
+    cutting a text where its words begin must not change its ids.
     """
     offsets, data = text_buffers(texts)
     for first, last in chunks(offsets, _TOGETHER):
         words, before = _words(offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]])
-        pieces = list(map(split, words.dictionary.to_numpy(zero_copy_only=False)))
-        coded = known.ids(list(chain.from_iterable(pieces)))
-        ends = np.cumsum([0, *map(len, coded)])[np.cumsum([0, *map(len, pieces)])]
-        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(coded))])
+        pieces, until = split(words.dictionary)
+        coded = known.ids(pieces)
+        ends = np.cumsum([0, *map(len, coded)])[np.append(0, until)]
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(until), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(coded))])
         _, places, values = ids.take(words.indices).buffers()
         starts = np.frombuffer(places, np.int64)[before] // 4
         yield pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)),

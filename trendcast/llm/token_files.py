@@ -10,6 +10,7 @@ stream, so a reader can start in the middle.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -20,10 +21,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trendcast.llm.pieces import KnownPieces, text_ids
 from trendcast.sources.checkpoints import checkpoint_dir, written
 
 LANES = 1024
@@ -33,11 +36,18 @@ CHECKPOINT = 64
 SCALE_BITS = 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 END = 1
-_CACHE = 300_000
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: A normalizer that changes nothing but case and white space in Latin-1 texts.
+_FOLD_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+#: The split that ``_LATIN_PIECE`` makes in lower-case Latin-1 texts, where it also finds line feeds.
+_SPLIT_WORDS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+_LATIN_PIECE = re.compile(rf"[{_LETTERS}]+|\n|'(?:[stmd]|re|ve|ll)|[{_DIGITS}]|[^\t-\r \x85\xa0{_LETTERS}{_DIGITS}]+")
+#: Holds the place of a word that is encoded whole; no Latin-1 character.
+_STAND_IN = "\ue000"
 _LOW = np.uint64(0xFFFFFFFF)
-#: Texts tokenized at a time.
-_TEXTS = 256
 PLAIN_BLOCKS = "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, payload binary"
 BLOCKS = f"{PLAIN_BLOCKS}, checkpoints binary, crc32 long"
 
@@ -68,14 +78,16 @@ def encode_block(ids: np.ndarray, table: Frequencies) -> tuple[bytes, bytes]:
     grid[:len(ids)] = ids
     grid = grid.reshape(steps, LANES)
     state, words, size, marks = np.full(LANES, 1 << 32, np.uint64), [], 0, []
+    counts, starts = table.count[grid], table.start[grid]
     for step in range(steps - 1, -1, -1):
-        count, start = table.count[grid[step]], table.start[grid[step]]
+        count, start = counts[step], starts[step]
         full = state >> np.uint64(64 - SCALE_BITS) >= count
         if full.any():
             words.append((state[full] & _LOW).astype(np.uint32)[::-1])
             size += len(words[-1])
             state[full] >>= np.uint64(32)
-        state = (state // count << np.uint64(SCALE_BITS)) + state % count + start
+        # The remainder is state - state // count * count; this divides only once.
+        state = state // count * (np.uint64(1 << SCALE_BITS) - count) + state + start
         if step % CHECKPOINT == 0:
             marks.append((size, state.copy()))
     # The decoder reads backwards from the last word, so the stream is stored in reading order.
@@ -111,53 +123,81 @@ def symbol_table(table: Frequencies) -> np.ndarray:
     return np.repeat(np.arange(len(table.count)), table.count.astype(np.int64))
 
 
-class _Words(dict):
-    """Token ids of each word; the tokenizer splits at white space, so words stand for themselves."""
+class _Encoder:
+    """Ids of texts with the end id, by a tokenizer that drops white space, so words stand for themselves.
+
+    Many words differ only in case and punctuation. If the tokenizer folds case
+    and splits as ``_LATIN_PIECE`` does, words of Latin-1 characters are folded
+    and split here, and the library encodes each piece once. It gets all other
+    words whole, marked by a line feed before them.
+    """
 
     def __init__(self, definition: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def tokens(self, texts: list[str]) -> list[bytes]:
+        self.whole = self.piece = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        self.kept_whole = "|".join([r"[^\x00-\x{FF}]", *(re.escape(token["content"]) for token in parts["added_tokens"])])
+        if parts["normalizer"] == _FOLD_CASE and parts["pre_tokenizer"] == _SPLIT_WORDS:
+            to_bytes = _SPLIT_WORDS["pretokenizers"][1]
+            self.piece = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": to_bytes, "added_tokens": []}))
+            self.merge = self.piece.model.tokenize
+        else:
+            self.merge = None
+            self.kept_whole = ""
+        self.known = KnownPieces(self._encode)
+
+    def _pieces(self, words: pa.StringArray) -> tuple[list[str], np.ndarray]:
+        whole = pc.match_substring_regex(words, self.kept_whole)
+        one_line = pc.replace_substring(pc.if_else(whole, _STAND_IN, words), "\n", " ")
+        pieces = _LATIN_PIECE.findall("\n".join([*one_line.to_numpy(zero_copy_only=False), ""]).lower())
+        if pc.any(whole).as_py():
+            others = iter(words.filter(whole).to_numpy(zero_copy_only=False))
+            pieces = [f"\n{next(others)}" if piece == _STAND_IN else piece for piece in pieces]
+        return pieces, np.flatnonzero(np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))) + 1
+
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        coded: list[list[int]] = [[]] * len(pieces)
+        rest: tuple[list[int], list[int]] = [], []
+        for at, piece in enumerate(pieces):
+            if self.merge and piece.isascii() and piece.isprintable():  # its bytes stand for themselves
+                coded[at] = [token.id for token in self.merge(piece)]
+            else:
+                rest[piece[0] == "\n"].append(at)
+        for tokenizer, places in zip((self.piece, self.whole), rest):
+            for at, found in zip(places, tokenizer.encode_batch_fast([pieces[at] for at in places], add_special_tokens=False)):
+                coded[at] = found.ids
+        ids, ends = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), (np.cumsum([0, *map(len, coded)]) * 4).tolist()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
+
+    def tokens(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text with the end id, as little-endian 32-bit integers."""
-        split = [_WORD.findall(text) for text in texts]
-        new = list(set().union(*split) - self.keys())
-        if len(self) + len(new) > _CACHE:
-            self.clear()
-            new = list(set().union(*split))
-        coded = [word.ids for word in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        ids, at = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), 0
-        for word, found in zip(new, coded):
-            self[word] = ids[at:at + 4 * len(found)]
-            at += 4 * len(found)
-        end = np.array([END], "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, found)) + end for found in split]
+        for run in text_ids(texts, self._pieces, self.known):
+            ends = run.offsets.to_numpy().astype(np.int64)
+            ids = np.insert(run.values.to_numpy(), ends[1:], END).astype("<u4").tobytes()
+            bounds = (4 * (ends + np.arange(len(ends)))).tolist()
+            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
 
 
 @lru_cache(maxsize=1)
-def _known_words(definition: str) -> _Words:
-    """The words that this Python worker has met, kept from task to task."""
-    return _Words(definition)
+def _kept_encoder(definition: str) -> _Encoder:
+    """The encoder of this Python worker, with the pieces it has met, kept from task to task."""
+    return _Encoder(definition)
 
 
 def _plain_blocks(definition: str):
     """Tokenize sorted documents into blocks whose payload is the plain ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _known_words(definition)
+        encoder = _kept_encoder(definition)
         first, held, ids, texts, part = 0, 0, [], [], 0
         for batch in batches:
             part = batch.column("part")[0].as_py() if batch.num_rows else part
-            for at in range(0, batch.num_rows, _TEXTS):
-                rows = batch.slice(at, _TEXTS)
-                coded = known.tokens([text or "" for text in rows.column("text").to_pylist()])
-                for doc_id, text in zip(rows.column("doc_id").to_pylist(), coded):
-                    ids.append(doc_id)
-                    texts.append(text)
-                    held += len(text) // 4
-                    if held >= BLOCK_TOKENS:
-                        yield _block(part, first, ids, texts)
-                        first, held, ids, texts = first + held, 0, [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), encoder.tokens(batch.column("text"))):
+                ids.append(doc_id)
+                texts.append(text)
+                held += len(text) // 4
+                if held >= BLOCK_TOKENS:
+                    yield _block(part, first, ids, texts)
+                    first, held, ids, texts = first + held, 0, [], []
         if ids:
             yield _block(part, first, ids, texts)
     return run
