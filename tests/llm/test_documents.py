@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -182,6 +183,20 @@ def test_words_that_differ_in_case_and_marks_share_their_pieces():
     assert len(encoder.known.recent.keys() & {"qzvx"}) == 1 and len(encoder.known.recent) <= met + 5
 
 
+@pytest.mark.parametrize("change", [{}, {"normalizer": None}])
+def test_each_different_piece_is_looked_up_once(change):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = json.dumps(json.load(file) | change)
+    encoder, library, asked = token_files._Encoder(definition), Tokenizer.from_str(definition), []
+    look_up = encoder.known.ids
+    encoder.known.ids = lambda found: asked.extend(found) or look_up(found)
+    # Made-up texts whose words differ in marks only.
+    texts = ["the, (the) the! it's the's 'the' 'll", None, "the' 's the''s don't 've'vex 日本 the日本"]
+    want = [np.array(library.encode(text or "", add_special_tokens=False).ids + [1], "<u4").tobytes() for text in texts]
+    assert list(encoder.tokens(pa.array(texts))) == want
+    assert len(asked) == len(set(asked)) > 10
+
+
 @pytest.mark.parametrize("size", [0, 1, 1023, 1025, 200_000])
 def test_blocks_decode_from_any_checkpoint(size):
     ids = np.random.default_rng(size).zipf(1.3, size) % 500

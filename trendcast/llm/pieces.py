@@ -7,6 +7,7 @@ themselves, and the ids of recent pieces are remembered.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -36,20 +37,22 @@ class KnownPieces:
         self.older: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that all differ."""
         found = list(map(self.recent.get, pieces))
-        wanted = {piece for piece, ids in zip(pieces, found) if ids is None}
-        if not wanted:
-            return found
-        if len(self.recent) + len(wanted) > _KNOWN and self.recent:
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        if len(self.recent) + len(missing) > _KNOWN and self.recent:
             self.recent, self.older = {}, self.recent
-        again = wanted & self.older.keys()
-        self.recent.update((piece, self.older.pop(piece)) for piece in again)
-        new = list(wanted - again)
-        self.recent.update(zip(new, self.encode(new), strict=True))
-        found = [self.recent[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
-        for piece in new:
-            if len(piece) > _LONGEST_KNOWN:
-                del self.recent[piece]
+        new = []
+        for at in missing:
+            ids = self.older.pop(pieces[at], None)
+            if ids is None:
+                new.append(at)
+            else:
+                found[at] = self.recent[pieces[at]] = ids
+        for at, ids in zip(new, self.encode([pieces[at] for at in new]) if new else [], strict=True):
+            found[at] = ids
+            if len(pieces[at]) <= _LONGEST_KNOWN:
+                self.recent[pieces[at]] = ids
         return found
 
 
@@ -67,27 +70,38 @@ def _words(bounds: np.ndarray, data: np.ndarray) -> tuple[pa.DictionaryArray, np
     return words.dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def split_each(find: Callable[[str], list[str]]) -> Callable[[pa.StringArray], tuple[list[str], np.ndarray]]:
+@dataclass
+class Split:
+    """Words cut into pieces: the different pieces, the place there of each word's pieces in turn, and where each word's end."""
+
+    pieces: list[str]
+    places: np.ndarray
+    until: np.ndarray
+
+
+def split_each(find: Callable[[str], list[str]]) -> Callable[[pa.StringArray], Split]:
     """A split for ``text_ids`` from a function that gives the pieces of one word."""
-    def split(words: pa.StringArray) -> tuple[list[str], np.ndarray]:
+    def split(words: pa.StringArray) -> Split:
         found = list(map(find, words.to_numpy(zero_copy_only=False)))
-        return list(chain.from_iterable(found)), np.cumsum(list(map(len, found)), dtype=np.int64)
+        pieces = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+        return Split(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy(),
+                     np.cumsum(list(map(len, found)), dtype=np.int64))
     return split
 
 
-def text_ids(texts: pa.Array, split: Callable[[pa.StringArray], tuple[list[str], np.ndarray]], known: KnownPieces) -> Iterator[pa.ListArray]:
+def text_ids(texts: pa.Array, split: Callable[[pa.StringArray], Split], known: KnownPieces) -> Iterator[pa.ListArray]:
     """Token ids of every text, NULL and empty texts having none, in one array per run of texts.
 
-    ``split`` gives the pieces of all words and where those of each word end;
-    cutting a text where its words begin must not change its ids.
+    ``split`` cuts all words into pieces; cutting a text where its words begin
+    must not change its ids.
     """
     offsets, data = text_buffers(texts)
     for first, last in chunks(offsets, _TOGETHER):
         words, before = _words(offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]])
-        pieces, until = split(words.dictionary)
-        coded = known.ids(pieces)
-        ends = np.cumsum([0, *map(len, coded)])[np.append(0, until)]
-        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(until), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(coded))])
+        found = split(words.dictionary)
+        _, ends, coded = pa.array(known.ids(found.pieces), pa.large_binary()).take(pa.array(found.places)).buffers()
+        ends = np.frombuffer(ends, np.int64)[np.append(0, found.until)]
+        ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(found.until), [None, pa.py_buffer(ends), coded])
         _, places, values = ids.take(words.indices).buffers()
         starts = np.frombuffer(places, np.int64)[before] // 4
         yield pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)),

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendcast.llm.pieces import KnownPieces, text_ids
+from trendcast.llm.pieces import KnownPieces, Split, text_ids
+from trendcast.llm.words import text_buffers
 from trendcast.sources.checkpoints import checkpoint_dir, written
 
 LANES = 1024
@@ -39,14 +40,16 @@ END = 1
 #: A normalizer that changes nothing but case and white space in Latin-1 texts.
 _FOLD_CASE = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
-#: The split that ``_LATIN_PIECE`` makes in lower-case Latin-1 texts, where it also finds line feeds.
+#: The split that ``_latin_pieces`` makes in lower-case Latin-1 texts.
 _SPLIT_WORDS = {"type": "Sequence", "pretokenizers": [
     {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
-_LETTERS, _DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
-_LATIN_PIECE = re.compile(rf"[{_LETTERS}]+|\n|'(?:[stmd]|re|ve|ll)|[{_DIGITS}]|[^\t-\r \x85\xa0{_LETTERS}{_DIGITS}]+")
-#: Holds the place of a word that is encoded whole; no Latin-1 character.
-_STAND_IN = "\ue000"
+_SPACE, _DIGIT = 0, 1
+#: White space, digits, letters and other characters of Latin-1.
+_KIND = np.array([_SPACE if c in "\t\n\v\f\r \x85\xa0" else _DIGIT if c.isnumeric() else 2 if c.isalpha() else 3
+                  for c in map(chr, range(256))], np.uint8)
+#: New pieces are encoded in lines of so many, and so many lines at once.
+_LINE = 64
 _LOW = np.uint64(0xFFFFFFFF)
 PLAIN_BLOCKS = "part int, first long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, payload binary"
 BLOCKS = f"{PLAIN_BLOCKS}, checkpoints binary, crc32 long"
@@ -123,51 +126,103 @@ def symbol_table(table: Frequencies) -> np.ndarray:
     return np.repeat(np.arange(len(table.count)), table.count.astype(np.int64))
 
 
+def _latin_pieces(words: pa.StringArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of Latin-1 words in lower case, one byte a character, and how many each word has."""
+    offsets, data = text_buffers(words)
+    data = data[offsets[0]:offsets[-1]]
+    codes = np.frombuffer(data.tobytes().decode().lower().encode("latin-1"), np.uint8)
+    heads = np.append(0, np.cumsum(data & 0xC0 != 0x80))[offsets - offsets[0]]
+    kind, after = _KIND[codes], np.append(codes, [0, 0])
+    head, cut = np.zeros((2, len(codes) + 3), bool)
+    head[heads] = True
+    cut[:len(codes)] = kind == _DIGIT
+    cut[1:len(codes)] |= kind[1:] != kind[:-1]
+    cut |= head
+    # 's, 't, 'm, 'd, 're, 've and 'll are pieces if no other mark stands before them.
+    quotes = np.flatnonzero(cut[:len(codes)] & (codes == ord("'")))
+    quotes = quotes[~head[quotes + 1]]
+    one, two = after[quotes + 1], after[quotes + 1].astype(np.int32) << 8 | after[quotes + 2]
+    short = np.isin(one, list(b"stmd"))
+    long = np.isin(two, [int.from_bytes(end) for end in (b"re", b"ve", b"ll")]) & ~head[quotes + 2]
+    cut[quotes[short | long] + 1] = False
+    cut[quotes[short] + 2] = cut[quotes[long] + 3] = True
+    bounds = np.flatnonzero(cut[:len(codes) + 1]).astype(np.int32)
+    full = kind[bounds[:-1]] != _SPACE
+    pieces = pa.BinaryArray.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(bounds), pa.py_buffer(codes)])
+    return pieces.filter(pa.array(full)).dictionary_encode(), np.diff(np.append(0, np.cumsum(full))[np.searchsorted(bounds, heads)])
+
+
+class _Lines:
+    """Encodes many pieces without white space in one line; the last token of each piece tells where it ends."""
+
+    def __init__(self, parts: dict):
+        self.tokenizer = Tokenizer.from_str(json.dumps(parts | {
+            "normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": [], "post_processor": None}))
+        vocabulary, end = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(end)]] = True
+        # The tokenizer's vocabulary writes each byte as one visible character.
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.letters = np.zeros(256, "<u4")
+        self.letters[plain] = plain
+        self.letters[self.letters == 0] = np.arange(256, 512 - len(plain))
+        self.complete = all(chr(letter) + end in vocabulary for letter in self.letters)
+        self.letters[ord(" ")] = ord(" ")
+
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        lines = [self.letters[np.frombuffer(" ".join(pieces[at:at + _LINE]).encode(), np.uint8)].tobytes().decode("utf-32-le")
+                 for at in range(0, len(pieces), _LINE)]
+        # The library's results take far more memory than the ids, so only a few lines are held at once.
+        found = chain.from_iterable(self.tokenizer.encode_batch_fast(lines[at:at + _LINE], add_special_tokens=False)
+                                    for at in range(0, len(lines), _LINE))
+        ids = np.fromiter(chain.from_iterable(line.ids for line in found), "<u4")
+        ends, data = (4 * np.flatnonzero(self.last[ids]) + 4).tolist(), ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class _Encoder:
     """Ids of texts with the end id, by a tokenizer that drops white space, so words stand for themselves.
 
     Many words differ only in case and punctuation. If the tokenizer folds case
-    and splits as ``_LATIN_PIECE`` does, words of Latin-1 characters are folded
+    and splits as ``_latin_pieces`` does, words of Latin-1 characters are folded
     and split here, and the library encodes each piece once. It gets all other
     words whole, marked by a line feed before them.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.whole = self.piece = Tokenizer.from_str(definition)
+        self.whole = Tokenizer.from_str(definition)
         parts = json.loads(definition)
-        self.kept_whole = "|".join([r"[^\x00-\x{FF}]", *(re.escape(token["content"]) for token in parts["added_tokens"])])
-        if parts["normalizer"] == _FOLD_CASE and parts["pre_tokenizer"] == _SPLIT_WORDS:
-            to_bytes = _SPLIT_WORDS["pretokenizers"][1]
-            self.piece = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": to_bytes, "added_tokens": []}))
-            self.merge = self.piece.model.tokenize
-        else:
-            self.merge = None
-            self.kept_whole = ""
+        self.kept_whole, self.lines = "", None
+        if parts["normalizer"] == _FOLD_CASE and parts["pre_tokenizer"] == _SPLIT_WORDS and parts["model"].get("end_of_word_suffix"):
+            lines = _Lines(parts)
+            if lines.complete:
+                self.lines = lines
+                self.kept_whole = "|".join([r"[^\x00-\x{FF}]", *(re.escape(token["content"]) for token in parts["added_tokens"])])
         self.known = KnownPieces(self._encode)
 
-    def _pieces(self, words: pa.StringArray) -> tuple[list[str], np.ndarray]:
+    def _pieces(self, words: pa.StringArray) -> Split:
         whole = pc.match_substring_regex(words, self.kept_whole)
-        one_line = pc.replace_substring(pc.if_else(whole, _STAND_IN, words), "\n", " ")
-        pieces = _LATIN_PIECE.findall("\n".join([*one_line.to_numpy(zero_copy_only=False), ""]).lower())
-        if pc.any(whole).as_py():
-            others = iter(words.filter(whole).to_numpy(zero_copy_only=False))
-            pieces = [f"\n{next(others)}" if piece == _STAND_IN else piece for piece in pieces]
-        return pieces, np.flatnonzero(np.fromiter(map("\n".__eq__, pieces), bool, len(pieces))) + 1
+        latin, counts = _latin_pieces(words.filter(pc.invert(whole)))
+        pieces = b"\n".join(latin.dictionary.to_numpy(zero_copy_only=False)).decode("latin-1").split("\n") if len(latin) else []
+        others = [f"\n{word}" for word in words.filter(whole).to_pylist()]
+        whole = whole.to_numpy(zero_copy_only=False)
+        until = np.ones(len(words), np.int64)
+        until[~whole] = counts
+        until = np.cumsum(until)
+        places = np.zeros(len(latin) + len(others), np.int64)
+        alone = np.zeros(len(places), bool)
+        alone[until[whole] - 1] = True
+        places[~alone] = latin.indices.to_numpy()
+        places[alone] = np.arange(len(pieces), len(pieces) + len(others))
+        return Split(pieces + others, places, until)
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        coded: list[list[int]] = [[]] * len(pieces)
-        rest: tuple[list[int], list[int]] = [], []
-        for at, piece in enumerate(pieces):
-            if self.merge and piece.isascii() and piece.isprintable():  # its bytes stand for themselves
-                coded[at] = [token.id for token in self.merge(piece)]
-            else:
-                rest[piece[0] == "\n"].append(at)
-        for tokenizer, places in zip((self.piece, self.whole), rest):
-            for at, found in zip(places, tokenizer.encode_batch_fast([pieces[at] for at in places], add_special_tokens=False)):
-                coded[at] = found.ids
-        ids, ends = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), (np.cumsum([0, *map(len, coded)]) * 4).tolist()
-        return [ids[start:end] for start, end in zip(ends, ends[1:])]
+        # Words kept whole come last.
+        latin = next((at for at, piece in enumerate(pieces) if piece[0] == "\n"), len(pieces))
+        coded = self.lines.encode(pieces[:latin]) if latin else []
+        found = self.whole.encode_batch_fast(pieces[latin:], add_special_tokens=False) if latin < len(pieces) else []
+        return coded + [np.array(word.ids, "<u4").tobytes() for word in found]
 
     def tokens(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text with the end id, as little-endian 32-bit integers."""
